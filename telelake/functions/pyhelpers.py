@@ -1,0 +1,53 @@
+"""The two per-value helpers Spark has no built-in for, as Arrow-batched UDFs.
+
+Only values that need them reach these helpers (texts with a colon, shell
+strings with quotes or backslashes); everything else stays in the JVM. The
+module is pickled by value so executors need no installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import ipaddress
+import shlex
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
+
+
+def canonical_v6(text: str | None) -> str | None:
+    """Standard text of a valid IPv6 address (RFC 5952, IPv4-mapped kept dotted), else None."""
+    if text is None:
+        return None
+    try:
+        addr = ipaddress.ip_address(text)
+    except ValueError:
+        return None
+    if addr.version != 6:
+        return None
+    return str(addr)
+
+
+def shell_words(text: str | None) -> list[str] | None:
+    """POSIX shell words; unbalanced quotes keep the whole text as one word."""
+    if text is None:
+        return None
+    try:
+        return shlex.split(text)
+    except ValueError:
+        return [text]
+
+
+@pandas_udf(StringType())
+def canonical_v6_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(canonical_v6, na_action="ignore")
+
+
+@pandas_udf(ArrayType(StringType()))
+def shell_words_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(shell_words, na_action="ignore")
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
