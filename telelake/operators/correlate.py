@@ -170,58 +170,75 @@ def _launch_key(prefix: str = "") -> F.Column:
                     F.col(f"{prefix}line_no").alias("l"))
 
 
+def _versions(launches: DataFrame, partitions: int) -> DataFrame:
+    """Every launch as a version of its pid, valid after its own key up to the next launch."""
+    return (launches.select("host_id", "pid", "ppid", "name", "binary", "cwd", "uid",
+                            "file_path", "line_no", "seconds", _launch_key().alias("vkey"))
+            .withColumn("vnext", F.lead("vkey").over(Window.partitionBy("host_id", "pid").orderBy("vkey")))
+            .select(F.col("host_id").alias("v_host"), F.col("pid").alias("v_pid"), "vkey", "vnext",
+                    F.struct(F.col("pid"), F.col("ppid"), F.col("uid"), F.col("name"), F.col("binary"),
+                             F.col("cwd"), F.col("file_path"), F.col("line_no")).alias("anc"))
+            .repartition(partitions, "v_host", "v_pid"))
+
+
+def _hop(frontier: DataFrame, versions: DataFrame, max_depth: int) -> DataFrame:
+    """One step of the walk for rows still walking; finished rows pass unchanged."""
+    pids = F.transform("lineage", lambda a: a["pid"])
+    stop = (F.when(F.col("p").isNull() | (F.col("p") <= 0), F.lit("none"))
+            .when(F.array_contains(pids, F.col("p")), F.lit("cycle"))
+            .when(F.size("lineage") >= max_depth, F.lit("depth_limit")))
+    fr = frontier.withColumn("stop_reason", F.coalesce(F.col("stop_reason"), stop))
+    cond = (fr["stop_reason"].isNull() & (fr["host_id"] == versions["v_host"]) & (fr["p"] == versions["v_pid"])
+            & (versions["vkey"] < fr["key"])
+            & (versions["vnext"].isNull() | (fr["key"] <= versions["vnext"])))
+    j = fr.join(versions, cond, "left")
+    found = F.col("anc").isNotNull()
+    return j.select(*LINE_KEY, "key",
+                    F.when(found, F.col("anc.ppid")).otherwise(F.col("p")).alias("p"),
+                    F.when(found, F.concat("lineage", F.array("anc"))).otherwise(F.col("lineage")).alias("lineage"),
+                    F.when(found | F.col("stop_reason").isNotNull(), F.col("stop_reason"))
+                    .otherwise(F.lit("none")).alias("stop_reason"))
+
+
 def process_lineage(launches: DataFrame, max_depth: int = MAX_LINEAGE_DEPTH,
-                    spark: SparkSession | None = None) -> DataFrame:
+                    spark: SparkSession | None = None, starts: DataFrame | None = None,
+                    hops_per_round: int = 8) -> DataFrame:
     """Ancestors of every launch, nearest first, as they were when it happened.
 
     ``launches`` needs ``host_id, file_path, line_no, seconds, pid, ppid, name,
-    binary, cwd``. Each launch of a pid is a *version* valid from its own order
-    key (exclusive) to the next launch of that pid (inclusive); every hop looks
-    up the version that covers the child's key. The walk is a loop of frontier
-    joins, at most ``max_depth`` rounds, each round checkpointed to the shared
-    checkpoint folder so lineage of the plan stays short and a lost executor
-    costs one round.
-
-    Returns the line key with ``lineage`` (array of ancestor structs),
-    ``lineage_pids``, ``lineage_names``, ``depth`` and ``stop_reason``
-    (none, cycle or depth_limit).
+    binary, cwd, uid``. Each launch of a pid is a *version* valid from its own
+    order key (exclusive) to the next launch of that pid (inclusive); every hop
+    looks up the version that covers the child's key, so a re-exec between two
+    launches is seen correctly. The walk is a loop of frontier joins against
+    the versions, hash-partitioned once by (host, pid). A round chains
+    ``hops_per_round`` joins and ends in a checkpoint to the shared checkpoint
+    folder, which keeps the plan short and bounds the work a lost executor
+    costs. Rows that stopped leave the frontier at the end of each round.
+
+    ``starts`` optionally limits the walks to some launches (line key columns).
+    Returns the line key with ``lineage`` (ancestor structs), ``lineage_pids``,
+    ``lineage_names``, ``depth`` and ``stop_reason`` (none, cycle, depth_limit).
     """
     spark = spark or launches.sparkSession
     checkpoint_dir(spark)
     launches = launches.filter(F.col("seconds").isNotNull())
-    parts = spark.conf.get("spark.sql.shuffle.partitions")
-    versions = (launches.select("host_id", "pid", "ppid", "name", "binary", "cwd", "uid",
-                                "file_path", "line_no", "seconds",
-                                _launch_key().alias("vkey"))
-                .withColumn("vnext", F.lead("vkey").over(Window.partitionBy("host_id", "pid").orderBy("vkey")))
-                .select(F.col("host_id").alias("v_host"), F.col("pid").alias("v_pid"), "vkey", "vnext",
-                        F.struct(F.col("pid"), F.col("ppid"), F.col("uid"), F.col("name"), F.col("binary"),
-                                 F.col("cwd"), F.col("file_path"), F.col("line_no")).alias("anc"))
-                .repartition(int(parts), "v_host", "v_pid")
-                .checkpoint())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    versions = _versions(launches, parts).checkpoint()
     anc_type = versions.schema["anc"].dataType
-    frontier = launches.select(*LINE_KEY, _launch_key().alias("key"), F.col("ppid").alias("p"),
-                               F.array().cast(f"array<{anc_type.simpleString()}>").alias("lineage"))
+    walkers = launches if starts is None else launches.join(starts.select(*LINE_KEY), LINE_KEY, "left_semi")
+    frontier = walkers.select(*LINE_KEY, _launch_key().alias("key"), F.col("ppid").alias("p"),
+                              F.array().cast(f"array<{anc_type.simpleString()}>").alias("lineage"),
+                              F.lit(None).cast("string").alias("stop_reason"))
     finished = []
-    for _ in range(max_depth + 1):
-        pids = F.transform("lineage", lambda a: a["pid"])
-        stop = (F.when(F.col("p").isNull() | (F.col("p") <= 0), F.lit("none"))
-                .when(F.array_contains(pids, F.col("p")), F.lit("cycle"))
-                .when(F.size("lineage") >= max_depth, F.lit("depth_limit")))
-        frontier = frontier.withColumn("stop_reason", stop)
+    hops = 0
+    while True:
+        for _ in range(hops_per_round):
+            frontier = _hop(frontier, versions, max_depth)
+            hops += 1
+        frontier = frontier.checkpoint()
         finished.append(frontier.filter(F.col("stop_reason").isNotNull()))
-        active = frontier.filter(F.col("stop_reason").isNull()).drop("stop_reason")
-        cond = ((active["host_id"] == versions["v_host"]) & (active["p"] == versions["v_pid"])
-                & (versions["vkey"] < active["key"])
-                & (versions["vnext"].isNull() | (active["key"] <= versions["vnext"])))
-        stepped = active.join(versions, cond, "left")
-        finished.append(stepped.filter(F.col("anc").isNull())
-                        .select(*LINE_KEY, "key", "p", "lineage", F.lit("none").alias("stop_reason")))
-        frontier = (stepped.filter(F.col("anc").isNotNull())
-                    .select(*LINE_KEY, "key", F.col("anc.ppid").alias("p"),
-                            F.concat("lineage", F.array("anc")).alias("lineage"))
-                    .checkpoint())
-        if frontier.isEmpty():
+        frontier = frontier.filter(F.col("stop_reason").isNull())
+        if hops > max_depth or frontier.isEmpty():
             break
     done = finished[0]
     for part in finished[1:]:
@@ -232,15 +249,24 @@ def process_lineage(launches: DataFrame, max_depth: int = MAX_LINEAGE_DEPTH,
                        F.size("lineage").cast("bigint").alias("depth"), "stop_reason")
 
 
-def process_catalog(launches: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Last launch of every (host, pid) in (seconds, file order), with its lineage then."""
-    df = launches.filter(F.col("seconds").isNotNull()).join(
-        lineage.select(*LINE_KEY, "lineage_pids"), LINE_KEY, "left")
-    df = df.select("host_id", "pid", "ppid", "uid", "name", "binary", "argv", "seconds", "lineage_pids",
-                   "file_path", "line_no")
+def latest_launches(launches: DataFrame) -> DataFrame:
+    """Last launch of every (host, pid) in (seconds, file order), without lineage."""
+    df = launches.filter(F.col("seconds").isNotNull()).select(
+        "host_id", "pid", "ppid", "uid", "name", "binary", "argv", "seconds", "file_path", "line_no")
     return latest_per_key(df, ["host_id", "pid"], ["seconds", "file_path", "line_no"])
 
 
+def process_catalog(launches: DataFrame, lineage: DataFrame | None = None) -> DataFrame:
+    """Last launch of every (host, pid) in (seconds, file order), with the lineage it had then.
+
+    Without ``lineage`` only the catalog's own launches are walked.
+    """
+    latest = latest_launches(launches)
+    if lineage is None:
+        lineage = process_lineage(launches, starts=latest)
+    return latest.join(lineage.select(*LINE_KEY, "lineage_pids"), LINE_KEY, "left")
+
+
 def merge_catalog(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert newly landed launches into a stored catalog: the later launch wins per (host, pid)."""
     return latest_per_key(stored.unionByName(fresh), ["host_id", "pid"], ["seconds", "file_path", "line_no"])
@@ -277,7 +303,8 @@ def file_process_backfill(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def connect_process_backfill(connects: DataFrame, catalog: DataFrame) -> DataFrame:
     """Connect rows named by their own comm (kept whole) or the catalog's name; binary likewise."""
-    c = _catalog_side(catalog).select("c_host", "c_pid", "c_name", "c_binary")
+    c = catalog.select(F.col("host_id").alias("c_host"), F.col("pid").alias("c_pid"),
+                       F.col("name").alias("c_name"), F.col("binary").alias("c_binary"))
     df = connects.join(c, (connects["host_id"] == c["c_host"]) & (connects["pid"] == c["c_pid"]), "left")
     return (df.withColumn("name", F.coalesce("comm", "c_name"))
             .withColumn("binary", F.coalesce("binary", "c_binary"))
