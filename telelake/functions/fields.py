@@ -124,3 +124,70 @@ def json_bool(v: Column, key: str) -> Column:
 def value_as_text(x: Column) -> Column:
     """Any JSON value as text: strings unquoted, other values as compact JSON."""
     return F.when(is_string(x), F.try_variant_get(x, "$", "string")).otherwise(F.to_json(x))
+
+
+# --- staged reading ----------------------------------------------------------------------
+#
+# Reading many fields in one projection repeats the alias and type tests inside
+# every cast, which makes generated code large and slow to compile. The staged
+# reader picks each field's value once, tags its JSON type once, and casts in a
+# third projection; Spark keeps the stages apart because their expressions are
+# referenced more than once.
+
+def _cast(kind: str, x: Column, t: Column) -> Column:
+    num = t.rlike(NUMERIC_TYPE)
+    if kind == "long":
+        return F.when(num | (t == F.lit("BOOLEAN")), F.try_variant_get(x, "$", "bigint"))
+    if kind == "double":
+        return F.when(num, F.try_variant_get(x, "$", "double"))
+    if kind == "bool":
+        text = F.lower(strip(F.try_variant_get(x, "$", "string")))
+        return (F.when(t == F.lit("BOOLEAN"), F.try_variant_get(x, "$", "boolean"))
+                .when((t == F.lit("STRING")) & text.isin("true", "1", "yes"), F.lit(True))
+                .when((t == F.lit("STRING")) & text.isin("false", "0", "no"), F.lit(False)))
+    if kind == "jbool":
+        return F.when(t == F.lit("BOOLEAN"), F.try_variant_get(x, "$", "boolean"))
+    if kind == "text":
+        s = strip(F.when(t == F.lit("STRING"), F.try_variant_get(x, "$", "string")))
+        return F.when(s != F.lit(""), s)
+    if kind == "raw":
+        return F.when(t == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
+    if kind == "variant":
+        return x
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
+def read_fields(df, v: str, spec: dict[str, tuple[str, list[str] | str]], keep: list[str]):
+    """Typed columns from the record column ``v``.
+
+    ``spec`` maps an output name to ``(kind, aliases)``: a list of aliases uses
+    the reading rule (first usable alias); a single key string reads that key
+    as it is (present, even when JSON null). Kinds: long, double, bool, jbool
+    (JSON booleans only), text (stripped, blank is NULL), raw (string as
+    written) and variant. ``keep`` columns pass through.
+    """
+    from telelake.functions.times import time_divisor, time_key, time_value
+
+    rec = F.col(v)
+    picked = []
+    for name, (kind, aliases) in spec.items():
+        if kind in ("seconds", "time_key"):
+            value = time_value(rec)
+            picked.append(time_key(rec).alias(f"__k_{name}"))
+        elif isinstance(aliases, str):
+            value = member(rec, aliases)
+        else:
+            value = pick(rec, aliases)
+        picked.append(value.alias(f"__v_{name}"))
+    stage1 = df.select(*keep, *picked)
+    stage2 = stage1.select("*", *[vtype(F.col(f"__v_{n}")).alias(f"__t_{n}") for n in spec])
+    outputs = []
+    for n, (k, _) in spec.items():
+        x, t = F.col(f"__v_{n}"), F.col(f"__t_{n}")
+        if k == "seconds":
+            outputs.append((_cast("double", x, t) / time_divisor(F.col(f"__k_{n}"))).alias(n))
+        elif k == "time_key":
+            outputs.append(F.col(f"__k_{n}").alias(n))
+        else:
+            outputs.append(_cast(k, x, t).alias(n))
+    return stage2.select(*keep, *outputs)

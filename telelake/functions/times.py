@@ -37,6 +37,21 @@ def raw_seconds(v: Column) -> Column:
     return expr
 
 
+def time_value(v: Column) -> Column:
+    """Value of the first present time key; JSON null stays a (variant) null, not SQL NULL."""
+    return F.coalesce(*[member(v, k) for k, _ in TIME_KEYS])
+
+
+def time_divisor(key: Column) -> Column:
+    """Divisor turning a time key's unit into seconds."""
+    expr = None
+    for k, divisor in TIME_KEYS:
+        if divisor == 1.0:
+            continue
+        expr = F.when(key == F.lit(k), F.lit(divisor)) if expr is None else expr.when(key == F.lit(k), F.lit(divisor))
+    return expr.otherwise(F.lit(1.0))
+
+
 def ts_seconds(v: Column) -> Column:
     """Seconds from ``ts`` only (flow records)."""
     return as_double(member(v, "ts"))

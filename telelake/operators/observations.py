@@ -56,117 +56,121 @@ def _with_event_time(df: DataFrame, boots: DataFrame) -> DataFrame:
 
 def event_times(lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Event time of every eBPF record: key, seconds, rebase flag, ms and UTC date."""
-    df = parsed(lines).select(*LINE_KEY, T.time_key(F.col("v")).alias("time_key"),
-                              T.raw_seconds(F.col("v")).alias("raw"))
+    df = J.read_fields(parsed(lines), "v", {"time_key": ("time_key", "TIME"), "raw": ("seconds", "TIME")},
+                       keep=LINE_KEY)
     return _with_event_time(df.dropDuplicates(LINE_KEY), boots).select(
         *LINE_KEY, "time_key", "seconds", "rebased", "time", "date")
 
 
+FLOW_SPEC = {
+    "ts": ("double", "ts"),
+    "local_orig": ("jbool", "local_orig"),
+    "local_resp": ("jbool", "local_resp"),
+    "bytes_out": ("long", "orig_bytes"),
+    "bytes_in": ("long", "resp_bytes"),
+    "packets_out": ("long", "orig_pkts"),
+    "packets_in": ("long", "resp_pkts"),
+    "duration_s": ("double", "duration"),
+    "uid": ("raw", "uid"),
+    "uid_key": ("text", "uid"),
+    "src_ip": ("raw", "id.orig_h"),
+    "src_port": ("long", "id.orig_p"),
+    "dst_ip": ("raw", "id.resp_h"),
+    "dst_port": ("long", "id.resp_p"),
+    "proto": ("raw", "proto"),
+}
+
+
 def flow_metrics(conn_lines: DataFrame) -> DataFrame:
     """Flow records with numeric ``ts``: direction, byte and packet totals, duration."""
-    v = F.col("v")
-    df = parsed(conn_lines).select(
-        *LINE_KEY, "line",
-        T.ts_seconds(v).alias("ts"),
-        NET.direction_id(J.json_bool(v, "local_orig"), J.json_bool(v, "local_resp")).alias("direction_id"),
-        J.as_long(J.member(v, "orig_bytes")).alias("bytes_out"),
-        J.as_long(J.member(v, "resp_bytes")).alias("bytes_in"),
-        J.as_long(J.member(v, "orig_pkts")).alias("packets_out"),
-        J.as_long(J.member(v, "resp_pkts")).alias("packets_in"),
-        J.as_double(J.member(v, "duration")).alias("duration_s"),
-        J.raw_text(J.member(v, "uid")).alias("uid"),
-        J.as_text(J.member(v, "uid")).alias("uid_key"),
-        J.raw_text(J.member(v, "id.orig_h")).alias("src_ip"),
-        J.as_long(J.member(v, "id.orig_p")).alias("src_port"),
-        J.raw_text(J.member(v, "id.resp_h")).alias("dst_ip"),
-        J.as_long(J.member(v, "id.resp_p")).alias("dst_port"),
-        F.lower(J.raw_text(J.member(v, "proto"))).alias("protocol_name"),
-    ).filter(F.col("ts").isNotNull())
+    df = J.read_fields(parsed(conn_lines), "v", FLOW_SPEC, keep=[*LINE_KEY, "line"])
+    df = df.filter(F.col("ts").isNotNull())
     duration = F.greatest((F.col("duration_s") * F.lit(1000.0)).try_cast("bigint"), F.lit(0))
-    return (df.withColumn("time", T.to_millis(F.col("ts")))
+    return (df.withColumn("direction_id", NET.direction_id(F.col("local_orig"), F.col("local_resp")))
+            .withColumn("protocol_name", F.lower("proto"))
+            .withColumn("time", T.to_millis(F.col("ts")))
             .withColumn("date", T.utc_date(F.col("time")))
             .withColumn("bytes", F.col("bytes_out") + F.col("bytes_in"))
             .withColumn("packets", F.col("packets_out") + F.col("packets_in"))
             .withColumn("duration", F.when(F.col("duration_s").isNotNull(), duration))
             .withColumn("end_time", F.col("time") + F.col("duration"))
-            .drop("duration_s")
+            .drop("duration_s", "local_orig", "local_resp", "proto")
             .dropDuplicates(LINE_KEY))
 
 
 FLOW_METRIC_COLUMNS = ["host_id", "file_path", "line_no", "time", "direction_id", "bytes_out", "bytes_in",
                        "bytes", "packets_out", "packets_in", "packets", "duration", "end_time"]
 
-
-def _zeek_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("seconds", T.raw_seconds(F.col("v")))
+HTTP_SPEC = {
+    "uid": ("text", "uid"),
+    "seconds": ("seconds", "TIME"),
+    "host_raw": ("raw", "host"),
+    "method": ("text", "method"),
+    "uri": ("text", ["uri"]),
+    "status_code": ("long", ["status_code"]),
+    "status_msg": ("text", ["status_msg"]),
+    "user_agent": ("text", ["user_agent"]),
+    "request_body_len": ("long", ["request_body_len"]),
+    "response_body_len": ("long", ["response_body_len"]),
+}
 
 
 def http_observations(http_lines: DataFrame) -> DataFrame:
     """HTTP requests with a uid: cleaned Host, upper-cased method, typed fields."""
-    v = F.col("v")
-    df = _zeek_time(parsed(http_lines)).select(
-        *LINE_KEY,
-        J.as_text(J.member(v, "uid")).alias("uid"),
-        "seconds",
-        NET.http_host(J.raw_text(J.member(v, "host"))).alias("host"),
-        F.upper(J.as_text(J.member(v, "method"))).alias("method"),
-        J.read_text(v, ["uri"]).alias("uri"),
-        J.read_long(v, ["status_code"]).alias("status_code"),
-        J.read_text(v, ["status_msg"]).alias("status_msg"),
-        J.read_text(v, ["user_agent"]).alias("user_agent"),
-        J.read_long(v, ["request_body_len"]).alias("request_body_len"),
-        J.read_long(v, ["response_body_len"]).alias("response_body_len"),
-    )
-    return df.filter(F.col("seconds").isNotNull() & F.col("uid").isNotNull()).dropDuplicates(LINE_KEY)
+    df = J.read_fields(parsed(http_lines), "v", HTTP_SPEC, keep=LINE_KEY)
+    df = (df.filter(F.col("seconds").isNotNull() & F.col("uid").isNotNull())
+          .withColumn("host", NET.http_host(F.col("host_raw")))
+          .withColumn("method", F.upper("method")))
+    return df.select(*LINE_KEY, "uid", "seconds", "host", "method", "uri", "status_code", "status_msg",
+                     "user_agent", "request_body_len", "response_body_len").dropDuplicates(LINE_KEY)
+
+
+TLS_SPEC = {
+    "uid": ("text", "uid"),
+    "seconds": ("seconds", "TIME"),
+    "sni": ("raw", "server_name"),
+    "version": ("text", ["version"]),
+    "cipher": ("text", ["cipher"]),
+    "curve": ("text", ["curve"]),
+    "resumed": ("bool", ["resumed"]),
+}
 
 
 def tls_observations(ssl_lines: DataFrame) -> DataFrame:
     """TLS handshakes with a uid: normalised server name and typed fields."""
-    v = F.col("v")
-    sni = NET.dns_name(J.raw_text(J.member(v, "server_name")))
-    df = _zeek_time(parsed(ssl_lines)).select(
-        *LINE_KEY,
-        J.as_text(J.member(v, "uid")).alias("uid"),
-        "seconds",
-        F.when(sni != F.lit(""), sni).alias("server_name"),
-        J.read_text(v, ["version"]).alias("version"),
-        J.read_text(v, ["cipher"]).alias("cipher"),
-        J.read_text(v, ["curve"]).alias("curve"),
-        J.read_bool(v, ["resumed"]).alias("resumed"),
-    )
-    return df.filter(F.col("seconds").isNotNull() & F.col("uid").isNotNull()).dropDuplicates(LINE_KEY)
-
-
-def process_fields(v) -> list:
-    """Typed launch fields shared by launches and (partly) file events."""
-    argv = N.argv_tokens(J.pick(v, ARGV))
-    binary = F.coalesce(J.read_text(v, EXEC_BINARY), F.get(argv, 0))
-    comm = J.read_text(v, COMM)
-    return [
-        J.read_long(v, PID).alias("pid"),
-        J.read_long(v, PPID).alias("ppid"),
-        J.read_long(v, UID).alias("uid"),
-        binary.alias("binary"),
-        argv.alias("argv"),
-        J.read_text(v, CWD).alias("cwd"),
-        comm.alias("comm"),
-    ]
+    df = J.read_fields(parsed(ssl_lines), "v", TLS_SPEC, keep=LINE_KEY)
+    sni = NET.dns_name(F.col("sni"))
+    df = (df.filter(F.col("seconds").isNotNull() & F.col("uid").isNotNull())
+          .withColumn("server_name", F.when(sni != F.lit(""), sni)))
+    return df.select(*LINE_KEY, "uid", "seconds", "server_name", "version", "cipher", "curve",
+                     "resumed").dropDuplicates(LINE_KEY)
+
+
+EXEC_SPEC = {
+    "pid": ("long", PID),
+    "ppid": ("long", PPID),
+    "uid": ("long", UID),
+    "binary_field": ("text", EXEC_BINARY),
+    "argv_v": ("variant", ARGV),
+    "cwd": ("text", CWD),
+    "comm": ("text", COMM),
+    "raw": ("seconds", "TIME"),
+}
 
 
 def process_descriptions(exec_lines: DataFrame, boots: DataFrame | None = None) -> DataFrame:
     """Launch records with a pid: typed fields, process name, label and command line.
 
     With ``boots`` the rows also carry the event time (``seconds``, ``time``,
-    ``date``) and ``time_ok`` telling whether the record had a valid time.
+    ``date``, ``rebased``).
     """
-    v = F.col("v")
-    df = parsed(exec_lines).select(*LINE_KEY, "line", *process_fields(v),
-                                   T.raw_seconds(v).alias("raw"))
-    df = df.filter(F.col("pid").isNotNull())
+    df = J.read_fields(parsed(exec_lines), "v", EXEC_SPEC, keep=[*LINE_KEY, "line"])
+    df = df.filter(F.col("pid").isNotNull()).dropDuplicates(LINE_KEY)
+    df = df.withColumn("argv", N.argv_tokens(F.col("argv_v"))).drop("argv_v")
+    df = df.withColumn("binary", F.coalesce(F.col("binary_field"), F.get(F.col("argv"), 0))).drop("binary_field")
     df = (df.withColumn("name", N.process_name(F.col("comm"), F.col("binary"), F.col("argv")))
             .withColumn("label", F.lower(F.col("name")))
             .withColumn("cmd_line", N.command_line(F.col("argv"))))
-    df = df.dropDuplicates(LINE_KEY)
     if boots is None:
         return df.drop("raw")
     return _with_event_time(df, boots)
@@ -175,30 +179,37 @@ def process_descriptions(exec_lines: DataFrame, boots: DataFrame | None = None)
 PROCESS_DESCRIPTION_COLUMNS = ["host_id", "file_path", "line_no", "pid", "ppid", "uid", "binary", "argv",
                                "cwd", "name", "label", "cmd_line"]
 
+FILE_SPEC = {
+    "operation": ("variant", FILE_OPERATION),
+    "path": ("text", FILE_PATH),
+    "target_path": ("text", FILE_TARGET),
+    "flags": ("variant", FILE_FLAGS),
+    "read": ("bool", "read"),
+    "write": ("bool", "write"),
+    "create": ("bool", "create"),
+    "truncate": ("bool", "truncate"),
+    "pid": ("long", PID),
+    "ppid": ("long", PPID),
+    "uid": ("long", UID),
+    "comm": ("text", COMM),
+    "binary": ("text", FILE_BINARY),
+    "argv_v": ("variant", ARGV),
+    "raw": ("seconds", "TIME"),
+}
+
 
 def file_operations(file_lines: DataFrame, boots: DataFrame | None = None) -> DataFrame:
     """File events with a path: activity, operation set, target path and flags text."""
-    v = F.col("v")
-    flags = J.pick(v, FILE_FLAGS)
-    activity = FF.activity_name(J.pick(v, FILE_OPERATION))
-    ops = FF.open_operations(flags, J.as_bool(J.member(v, "read")), J.as_bool(J.member(v, "write")),
-                             J.as_bool(J.member(v, "create")), J.as_bool(J.member(v, "truncate")))
-    df = parsed(file_lines).select(
-        *LINE_KEY, "line",
-        activity.alias("activity_name"),
-        J.read_text(v, FILE_PATH).alias("path"),
-        J.read_text(v, FILE_TARGET).alias("target_path"),
-        F.when(activity == F.lit("open"), ops).otherwise(F.array(activity)).alias("operations"),
-        FF.flags_text(flags).alias("open_flags"),
-        J.read_long(v, PID).alias("pid"),
-        J.read_long(v, PPID).alias("ppid"),
-        J.read_long(v, UID).alias("uid"),
-        J.read_text(v, COMM).alias("comm"),
-        J.read_text(v, FILE_BINARY).alias("binary"),
-        N.argv_tokens(J.pick(v, ARGV)).alias("argv"),
-        T.raw_seconds(v).alias("raw"),
-    ).filter(F.col("path").isNotNull())
-    df = df.dropDuplicates(LINE_KEY)
+    df = J.read_fields(parsed(file_lines), "v", FILE_SPEC, keep=[*LINE_KEY, "line"])
+    df = df.filter(F.col("path").isNotNull()).dropDuplicates(LINE_KEY)
+    activity = FF.activity_name(F.col("operation"))
+    ops = FF.open_operations(F.col("flags"), F.col("read"), F.col("write"), F.col("create"), F.col("truncate"))
+    df = (df.withColumn("activity_name", activity)
+          .withColumn("operations", F.when(F.col("activity_name") == F.lit("open"), ops)
+                      .otherwise(F.array(F.col("activity_name"))))
+          .withColumn("open_flags", FF.flags_text(F.col("flags")))
+          .withColumn("argv", N.argv_tokens(F.col("argv_v")))
+          .drop("operation", "flags", "read", "write", "create", "truncate", "argv_v"))
     if boots is None:
         return df.drop("raw")
     return _with_event_time(df, boots)
@@ -207,36 +218,44 @@ def file_operations(file_lines: DataFrame, boots: DataFrame | None = None) -> Da
 FILE_OPERATION_COLUMNS = ["host_id", "file_path", "line_no", "activity_name", "path", "target_path",
                           "operations", "open_flags"]
 
+CONNECT_SPEC = {
+    "raw": ("seconds", "TIME"),
+    "pid": ("long", PID),
+    "dst_text": ("text", NET_DST_IP),
+    "dst_port": ("long", NET_DST_PORT),
+    "comm": ("text", COMM),
+    "binary": ("text", FILE_BINARY),
+}
+
 
 def connect_observations(net_lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Outbound socket connects with valid time, pid, destination address and port."""
-    v = F.col("v")
-    df = parsed(net_lines).select(
-        *LINE_KEY,
-        T.raw_seconds(v).alias("raw"),
-        J.read_long(v, PID).alias("pid"),
-        NET.canonical_ip(J.read_text(v, NET_DST_IP)).alias("dst_ip"),
-        J.read_long(v, NET_DST_PORT).alias("dst_port"),
-        J.read_text(v, COMM).alias("comm"),
-        J.read_text(v, FILE_BINARY).alias("binary"),
-    ).filter(F.col("raw").isNotNull() & F.col("pid").isNotNull()
-             & F.col("dst_ip").isNotNull() & F.col("dst_port").isNotNull())
-    df = _with_event_time(df.dropDuplicates(LINE_KEY), boots)
+    df = J.read_fields(parsed(net_lines), "v", CONNECT_SPEC, keep=LINE_KEY)
+    df = df.filter(F.col("raw").isNotNull() & F.col("pid").isNotNull() & F.col("dst_port").isNotNull()
+                   & F.col("dst_text").isNotNull()).dropDuplicates(LINE_KEY)
+    df = df.withColumn("dst_ip", NET.canonical_ip(F.col("dst_text"))).filter(F.col("dst_ip").isNotNull())
+    df = _with_event_time(df, boots)
     return df.select(*LINE_KEY, "seconds", "pid", "dst_ip", "dst_port", "comm", "binary")
 
 
+DNS_SPEC = {
+    "seconds": ("seconds", "TIME"),
+    "query": ("raw", "query"),
+    "client_raw": ("raw", "id.orig_h"),
+    "rcode_name": ("raw", "rcode_name"),
+    "answers_v": ("variant", "answers"),
+    "ttls_v": ("variant", "TTLs"),
+}
+
+
 def dns_records(dns_lines: DataFrame) -> DataFrame:
     """Distinct DNS records with valid time: seconds, raw query, client and answers."""
-    v = F.col("v")
-    return parsed(dns_lines).select(
-        *LINE_KEY,
-        T.raw_seconds(v).alias("seconds"),
-        J.raw_text(J.member(v, "query")).alias("query"),
-        J.raw_text(J.member(v, "id.orig_h")).alias("client_raw"),
-        J.raw_text(J.member(v, "rcode_name")).alias("rcode_name"),
-        F.try_variant_get(J.member(v, "answers"), "$", "array<variant>").alias("answers"),
-        F.try_variant_get(J.member(v, "TTLs"), "$", "array<variant>").alias("ttls"),
-    ).filter(F.col("seconds").isNotNull()).dropDuplicates(LINE_KEY)
+    df = J.read_fields(parsed(dns_lines), "v", DNS_SPEC, keep=LINE_KEY)
+    return (df.filter(F.col("seconds").isNotNull())
+            .select(*LINE_KEY, "seconds", "query", "client_raw", "rcode_name",
+                    F.try_variant_get("answers_v", "$", "array<variant>").alias("answers"),
+                    F.try_variant_get("ttls_v", "$", "array<variant>").alias("ttls"))
+            .dropDuplicates(LINE_KEY))
 
 
 def dns_answer_intervals(dns: DataFrame) -> DataFrame:

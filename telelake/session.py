@@ -24,7 +24,7 @@ def build_session(master: str = "local[*]", app: str = "telelake",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session configured for the telemetry jobs."""
     builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

@@ -42,19 +42,30 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name).select("host_id", "file_path", "line_no", "line")
 
 
+def _single_value(line: Column) -> Column:
+    """The text holds one JSON value and nothing after it (the parser ignores trailing text)."""
+    return ((F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))), F.lit(0)) == 1)
+            & (F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))), F.lit(0)) == 2))
+
+
+def _starts_object(line: Column) -> Column:
+    return F.coalesce(F.ltrim(line, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
+
+
 def one_json_object(line: Column) -> Column:
     """True when the line is exactly one JSON object (no trailing text, NaN rejected)."""
-    parsed = F.try_parse_json(line)
-    return (F.coalesce(F.ltrim(line, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
-            & parsed.isNotNull()
-            & (F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))), F.lit(0)) == 1)
-            & (F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))), F.lit(0)) == 2))
+    return _starts_object(line) & F.try_parse_json(line).isNotNull() & _single_value(line)
 
 
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add ``v`` (the parsed VARIANT) and ``is_object`` to a line table."""
-    return (lines.withColumn("is_object", one_json_object(F.col("line")))
-            .withColumn("v", F.when(F.col("is_object"), F.try_parse_json(F.col("line")))))
+    """Add ``v`` (the parsed VARIANT, NULL unless the line is one JSON object) and ``is_object``.
+
+    The line is parsed once; the cheap text checks run before the parse.
+    """
+    cols = [c for c in lines.columns]
+    staged = lines.select(*cols, F.when(_starts_object(F.col("line")), F.try_parse_json(F.col("line"))).alias("_v"))
+    ok = F.col("_v").isNotNull() & _single_value(F.col("line"))
+    return staged.select(*cols, ok.alias("is_object"), F.when(ok, F.col("_v")).alias("v"))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
@@ -82,4 +93,4 @@ def detection_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def file_date(file_path: Column) -> Column:
     """The ``YYYY-MM-DD`` date in a daily landed file name."""
-    return F.to_date(F.regexp_extract(file_path, r"(\d{4}-\d{2}-\d{2})\.jsonl$", 1))
+    return F.try_to_date(F.regexp_extract(file_path, r"(\d{4}-\d{2}-\d{2})\.jsonl$", 1))
