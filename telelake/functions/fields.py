@@ -157,29 +157,53 @@ def _cast(kind: str, x: Column, t: Column) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def read_fields(df, v: str, spec: dict[str, tuple[str, list[str] | str]], keep: list[str]):
-    """Typed columns from the record column ``v``.
+def read_fields(df, line: str, spec: dict[str, tuple[str, list[str] | str]], keep: list[str]):
+    """Typed columns read from the JSON text column ``line``.
 
     ``spec`` maps an output name to ``(kind, aliases)``: a list of aliases uses
     the reading rule (first usable alias); a single key string reads that key
     as it is (present, even when JSON null). Kinds: long, double, bool, jbool
     (JSON booleans only), text (stripped, blank is NULL), raw (string as
-    written) and variant. ``keep`` columns pass through.
+    written), variant, seconds (first present time key, in seconds) and
+    time_key (that key's name). ``keep`` columns pass through.
+
+    Only the keys the spec names are extracted, each as a VARIANT, in one
+    parse of the line (``from_json`` into a struct); absent keys are SQL NULL
+    and JSON nulls are variant nulls, so the reading rule stays exact.
     """
-    from telelake.functions.times import time_divisor, time_key, time_value
+    from pyspark.sql.types import StructField, StructType, VariantType
+
+    from telelake.functions.times import TIME_KEY_NAMES, time_divisor
+
+    keys: set[str] = set()
+    for kind, aliases in spec.values():
+        if kind in ("seconds", "time_key"):
+            keys |= set(TIME_KEY_NAMES)
+        elif isinstance(aliases, str):
+            keys.add(aliases)
+        else:
+            keys |= set(aliases)
+    schema = StructType([StructField(k, VariantType()) for k in sorted(keys)])
+    stage0 = df.select(*keep, F.from_json(F.col(line), schema).alias("__rec"))
+    rec = F.col("__rec")
+
+    def get(key: str) -> Column:
+        return rec.getField(key)
 
-    rec = F.col(v)
     picked = []
     for name, (kind, aliases) in spec.items():
         if kind in ("seconds", "time_key"):
-            value = time_value(rec)
-            picked.append(time_key(rec).alias(f"__k_{name}"))
+            value = F.coalesce(*[get(k) for k in TIME_KEY_NAMES])
+            key = F.coalesce(*[F.when(get(k).isNotNull(), F.lit(k)) for k in TIME_KEY_NAMES])
+            picked.append(key.alias(f"__k_{name}"))
         elif isinstance(aliases, str):
-            value = member(rec, aliases)
+            value = get(aliases)
         else:
-            value = pick(rec, aliases)
+            members = [get(a) for a in aliases]
+            value = (F.when(usable(members[0]), members[0]) if len(members) == 1
+                     else F.coalesce(*[F.when(usable(m), m) for m in members]))
         picked.append(value.alias(f"__v_{name}"))
-    stage1 = df.select(*keep, *picked)
+    stage1 = stage0.select(*keep, *picked)
     stage2 = stage1.select("*", *[vtype(F.col(f"__v_{n}")).alias(f"__t_{n}") for n in spec])
     outputs = []
     for n, (k, _) in spec.items():

@@ -56,7 +56,7 @@ def _with_event_time(df: DataFrame, boots: DataFrame) -> DataFrame:
 
 def event_times(lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Event time of every eBPF record: key, seconds, rebase flag, ms and UTC date."""
-    df = J.read_fields(parsed(lines), "v", {"time_key": ("time_key", "TIME"), "raw": ("seconds", "TIME")},
+    df = J.read_fields(parsed(lines), "line", {"time_key": ("time_key", "TIME"), "raw": ("seconds", "TIME")},
                        keep=LINE_KEY)
     return _with_event_time(df.dropDuplicates(LINE_KEY), boots).select(
         *LINE_KEY, "time_key", "seconds", "rebased", "time", "date")
@@ -83,7 +83,7 @@ FLOW_SPEC = {
 
 def flow_metrics(conn_lines: DataFrame) -> DataFrame:
     """Flow records with numeric ``ts``: direction, byte and packet totals, duration."""
-    df = J.read_fields(parsed(conn_lines), "v", FLOW_SPEC, keep=[*LINE_KEY, "line"])
+    df = J.read_fields(parsed(conn_lines), "line", FLOW_SPEC, keep=[*LINE_KEY, "line"])
     df = df.filter(F.col("ts").isNotNull())
     duration = F.greatest((F.col("duration_s") * F.lit(1000.0)).try_cast("bigint"), F.lit(0))
     return (df.withColumn("direction_id", NET.direction_id(F.col("local_orig"), F.col("local_resp")))
@@ -117,7 +117,7 @@ HTTP_SPEC = {
 
 def http_observations(http_lines: DataFrame) -> DataFrame:
     """HTTP requests with a uid: cleaned Host, upper-cased method, typed fields."""
-    df = J.read_fields(parsed(http_lines), "v", HTTP_SPEC, keep=LINE_KEY)
+    df = J.read_fields(parsed(http_lines), "line", HTTP_SPEC, keep=LINE_KEY)
     df = (df.filter(F.col("seconds").isNotNull() & F.col("uid").isNotNull())
           .withColumn("host", NET.http_host(F.col("host_raw")))
           .withColumn("method", F.upper("method")))
@@ -138,7 +138,7 @@ TLS_SPEC = {
 
 def tls_observations(ssl_lines: DataFrame) -> DataFrame:
     """TLS handshakes with a uid: normalised server name and typed fields."""
-    df = J.read_fields(parsed(ssl_lines), "v", TLS_SPEC, keep=LINE_KEY)
+    df = J.read_fields(parsed(ssl_lines), "line", TLS_SPEC, keep=LINE_KEY)
     sni = NET.dns_name(F.col("sni"))
     df = (df.filter(F.col("seconds").isNotNull() & F.col("uid").isNotNull())
           .withColumn("server_name", F.when(sni != F.lit(""), sni)))
@@ -164,7 +164,7 @@ def process_descriptions(exec_lines: DataFrame, boots: DataFrame | None = None)
     With ``boots`` the rows also carry the event time (``seconds``, ``time``,
     ``date``, ``rebased``).
     """
-    df = J.read_fields(parsed(exec_lines), "v", EXEC_SPEC, keep=[*LINE_KEY, "line"])
+    df = J.read_fields(parsed(exec_lines), "line", EXEC_SPEC, keep=[*LINE_KEY, "line"])
     df = df.filter(F.col("pid").isNotNull()).dropDuplicates(LINE_KEY)
     df = df.withColumn("argv", N.argv_tokens(F.col("argv_v"))).drop("argv_v")
     df = df.withColumn("binary", F.coalesce(F.col("binary_field"), F.get(F.col("argv"), 0))).drop("binary_field")
@@ -200,7 +200,7 @@ FILE_SPEC = {
 
 def file_operations(file_lines: DataFrame, boots: DataFrame | None = None) -> DataFrame:
     """File events with a path: activity, operation set, target path and flags text."""
-    df = J.read_fields(parsed(file_lines), "v", FILE_SPEC, keep=[*LINE_KEY, "line"])
+    df = J.read_fields(parsed(file_lines), "line", FILE_SPEC, keep=[*LINE_KEY, "line"])
     df = df.filter(F.col("path").isNotNull()).dropDuplicates(LINE_KEY)
     activity = FF.activity_name(F.col("operation"))
     ops = FF.open_operations(F.col("flags"), F.col("read"), F.col("write"), F.col("create"), F.col("truncate"))
@@ -230,7 +230,7 @@ CONNECT_SPEC = {
 
 def connect_observations(net_lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Outbound socket connects with valid time, pid, destination address and port."""
-    df = J.read_fields(parsed(net_lines), "v", CONNECT_SPEC, keep=LINE_KEY)
+    df = J.read_fields(parsed(net_lines), "line", CONNECT_SPEC, keep=LINE_KEY)
     df = df.filter(F.col("raw").isNotNull() & F.col("pid").isNotNull() & F.col("dst_port").isNotNull()
                    & F.col("dst_text").isNotNull()).dropDuplicates(LINE_KEY)
     df = df.withColumn("dst_ip", NET.canonical_ip(F.col("dst_text"))).filter(F.col("dst_ip").isNotNull())
@@ -250,7 +250,7 @@ DNS_SPEC = {
 
 def dns_records(dns_lines: DataFrame) -> DataFrame:
     """Distinct DNS records with valid time: seconds, raw query, client and answers."""
-    df = J.read_fields(parsed(dns_lines), "v", DNS_SPEC, keep=LINE_KEY)
+    df = J.read_fields(parsed(dns_lines), "line", DNS_SPEC, keep=LINE_KEY)
     return (df.filter(F.col("seconds").isNotNull())
             .select(*LINE_KEY, "seconds", "query", "client_raw", "rcode_name",
                     F.try_variant_get("answers_v", "$", "array<variant>").alias("answers"),
