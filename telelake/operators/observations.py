@@ -275,3 +275,17 @@ def dns_answer_intervals(dns: DataFrame) -> DataFrame:
     return df.select(*LINE_KEY, F.col("position").cast("bigint").alias("position"), "client", "answer",
                      "query", F.col("seconds").alias("start"),
                      (F.col("seconds") + F.col("ttl")).alias("expiry"))
+
+
+EXIT_SPEC = {
+    "pid": ("long", PID),
+    "raw": ("seconds", "TIME"),
+}
+
+
+def exit_records(exit_lines: DataFrame, boots: DataFrame) -> DataFrame:
+    """Process exits with a pid and a valid event time: ``host_id, file_path, line_no, pid, seconds``."""
+    df = J.read_fields(parsed(exit_lines), "line", EXIT_SPEC, keep=LINE_KEY)
+    df = df.filter(F.col("pid").isNotNull()).dropDuplicates(LINE_KEY)
+    return (_with_event_time(df, boots).filter(F.col("seconds").isNotNull())
+            .select(*LINE_KEY, "pid", "seconds"))

@@ -118,3 +118,8 @@ def first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def with_time(df: DataFrame) -> DataFrame:
     return df.filter(F.col("time").isNotNull())
+
+
+def exits(spark: SparkSession, root: str) -> DataFrame:
+    """Process exits with a pid and event time."""
+    return O.exit_records(L.read_lines(spark, root, "ebpf_exit"), boots(spark, root))

@@ -19,6 +19,7 @@ from telelake.operators import correlate as C
 from telelake.operators import detect as D
 from telelake.operators import observations as O
 from telelake.operators import reports as R
+from telelake.operators import scope as S
 from telelake.plans import inputs as I
 from telelake.sources import landing as L
 
@@ -461,3 +462,15 @@ def hostname_source_counts(spark: SparkSession, root: str) -> DataFrame:
     named = I.flows_with_hostnames(spark, root, f)
     return named.groupBy("host_id", F.col("hostname_source").alias("source")).agg(
         F.count(F.lit(1)).cast("bigint").alias("flows"))
+
+
+# --- scoping to the agent process tree -----------------------------------------------
+
+def scope_process_tree(spark: SparkSession, root: str, seeds=S.DEFAULT_SEEDS) -> DataFrame:
+    """Launches in trees started by seed programs, each pid tracked from its launch until it exits."""
+    return S.scope_process_tree(I.launches(spark, root), I.exits(spark, root), seeds)
+
+
+def scope_file_events(spark: SparkSession, root: str, seeds=S.DEFAULT_SEEDS) -> DataFrame:
+    """File events made while their pid belonged to a tracked agent process tree."""
+    return S.scope_file_events(I.files(spark, root), I.launches(spark, root), I.exits(spark, root), seeds)
