@@ -81,12 +81,16 @@ FLOW_SPEC = {
 }
 
 
-def flow_metrics(conn_lines: DataFrame) -> DataFrame:
-    """Flow records with numeric ``ts``: direction, byte and packet totals, duration."""
+def flow_metrics(conn_lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Flow records with numeric ``ts``: direction, byte and packet totals, duration.
+
+    ``dedupe=False`` leaves repeated landed lines in place, for streams that
+    drop them with a watermark instead.
+    """
     df = J.read_fields(parsed(conn_lines), "line", FLOW_SPEC, keep=[*LINE_KEY, "line"])
     df = df.filter(F.col("ts").isNotNull())
     duration = F.greatest((F.col("duration_s") * F.lit(1000.0)).try_cast("bigint"), F.lit(0))
-    return (df.withColumn("direction_id", NET.direction_id(F.col("local_orig"), F.col("local_resp")))
+    df = (df.withColumn("direction_id", NET.direction_id(F.col("local_orig"), F.col("local_resp")))
             .withColumn("protocol_name", F.lower("proto"))
             .withColumn("time", T.to_millis(F.col("ts")))
             .withColumn("date", T.utc_date(F.col("time")))
@@ -94,8 +98,8 @@ def flow_metrics(conn_lines: DataFrame) -> DataFrame:
             .withColumn("packets", F.col("packets_out") + F.col("packets_in"))
             .withColumn("duration", F.when(F.col("duration_s").isNotNull(), duration))
             .withColumn("end_time", F.col("time") + F.col("duration"))
-            .drop("duration_s", "local_orig", "local_resp", "proto")
-            .dropDuplicates(LINE_KEY))
+            .drop("duration_s", "local_orig", "local_resp", "proto"))
+    return df.dropDuplicates(LINE_KEY) if dedupe else df
 
 
 FLOW_METRIC_COLUMNS = ["host_id", "file_path", "line_no", "time", "direction_id", "bytes_out", "bytes_in",
