@@ -96,6 +96,24 @@ def unmapped_key_counts(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+# Reference SQL (DuckDB, tables registered under their names) for the opening-brace scrub counts.
+SCRUB_NON_JSON_LINES_SQL = """
+WITH landed AS (
+    SELECT DISTINCT 'ebpf_exec' AS log, host_id, file_path, line_no, line FROM ebpf_exec
+    UNION ALL SELECT DISTINCT 'ebpf_file', host_id, file_path, line_no, line FROM ebpf_file
+    UNION ALL SELECT DISTINCT 'ebpf_net', host_id, file_path, line_no, line FROM ebpf_net
+    UNION ALL SELECT DISTINCT 'ebpf_exit', host_id, file_path, line_no, line FROM ebpf_exit
+)
+SELECT log, host_id,
+       CAST(SUM(CASE WHEN ltrim(line, ' ' || chr(9) || chr(13) || chr(10)) LIKE '{%' THEN 1 ELSE 0 END) AS BIGINT)
+           AS kept,
+       CAST(SUM(CASE WHEN ltrim(line, ' ' || chr(9) || chr(13) || chr(10)) LIKE '{%' THEN 0 ELSE 1 END) AS BIGINT)
+           AS dropped
+FROM landed
+GROUP BY log, host_id
+"""
+
+
 def scrub_non_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines kept and dropped per eBPF log and host by the opening-brace scrub."""
     parts = []
@@ -109,6 +127,29 @@ def scrub_non_json_lines(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+# Reference SQL (DuckDB) for the per-file status: bytes with one newline per line, lines, last line.
+BRONZE_STATUS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT 'zeek_conn' AS log, host_id, file_path, line_no, line FROM zeek_conn
+    UNION ALL SELECT DISTINCT 'zeek_dns', host_id, file_path, line_no, line FROM zeek_dns
+    UNION ALL SELECT DISTINCT 'zeek_http', host_id, file_path, line_no, line FROM zeek_http
+    UNION ALL SELECT DISTINCT 'zeek_ssl', host_id, file_path, line_no, line FROM zeek_ssl
+    UNION ALL SELECT DISTINCT 'ebpf_exec', host_id, file_path, line_no, line FROM ebpf_exec
+    UNION ALL SELECT DISTINCT 'ebpf_file', host_id, file_path, line_no, line FROM ebpf_file
+    UNION ALL SELECT DISTINCT 'ebpf_net', host_id, file_path, line_no, line FROM ebpf_net
+    UNION ALL SELECT DISTINCT 'ebpf_exit', host_id, file_path, line_no, line FROM ebpf_exit
+    UNION ALL SELECT DISTINCT 'agent_audit', host_id, file_path, line_no, line FROM agent_audit
+    UNION ALL SELECT DISTINCT 'runtime_logs', host_id, file_path, line_no, line FROM runtime_logs
+)
+SELECT log, host_id, file_path,
+       CAST(SUM(strlen(line) + 1) AS BIGINT) AS bytes,
+       CAST(COUNT(DISTINCT line_no) AS BIGINT) AS lines,
+       arg_max(line, line_no) AS last_line
+FROM landed
+GROUP BY log, host_id, file_path
+"""
+
+
 def bronze_status(spark: SparkSession, root: str) -> DataFrame:
     """Size in bytes, line count and last line of every landed file."""
     parts = []

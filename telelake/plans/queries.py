@@ -219,6 +219,14 @@ def dns_names_per_client_day(spark: SparkSession, root: str) -> DataFrame:
 
 # --- detections -----------------------------------------------------------------------------
 
+# Reference SQL (DuckDB) for the normalised rule lists; blank entries are rejected separately.
+RULE_LISTS_SQL = """
+SELECT DISTINCT list_name,
+       CASE WHEN list_name = 'watched_cwd_prefix' THEN trim(entry) ELSE lower(trim(entry)) END AS entry
+FROM detection_rules
+"""
+
+
 def rule_lists(spark: SparkSession, root: str) -> DataFrame:
     """Normalised distinct entries of each detection rule list."""
     return I.rule_lists(spark, root)
