@@ -47,6 +47,9 @@ def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigg
         # A table landed as one file: watch it through a glob under its folder.
         reader = reader.option("basePath", os.path.dirname(path))
         path = path[:-1] + "[t]"
+    else:
+        # A landing folder may hold files in nested folders (one per delivery).
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path).select(*KEY, "line")
 
 
