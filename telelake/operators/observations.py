@@ -42,10 +42,11 @@ def parsed(lines: DataFrame) -> DataFrame:
 def _with_event_time(df: DataFrame, boots: DataFrame) -> DataFrame:
     """Add ``seconds`` (rebased), ``rebased``, ``time`` and ``date`` from ``raw``.
 
-    ``boots`` is the host inventory's boot times: one row per host, a table of
-    fleet size that is broadcast.
+    ``boots`` is the host inventory's boot times, one row per host. No
+    broadcast is forced: the planner broadcasts it while its estimated size
+    is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond.
     """
-    df = df.join(F.broadcast(boots), "host_id", "left")
+    df = df.join(boots, "host_id", "left")
     need = T.needs_rebase(F.col("raw"), F.col("boot_time"))
     return (df.withColumn("rebased", F.coalesce(need, F.lit(False)))
             .withColumn("seconds", F.when(need, F.col("raw") + F.col("boot_time")).otherwise(F.col("raw")))
