@@ -123,3 +123,17 @@ def with_time(df: DataFrame) -> DataFrame:
 def exits(spark: SparkSession, root: str) -> DataFrame:
     """Process exits with a pid and event time."""
     return O.exit_records(L.read_lines(spark, root, "ebpf_exit"), boots(spark, root))
+
+
+def network_flow_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The network activity table's own flow columns, without the enrichment joins.
+
+    Enrichment adds hostname and actor columns but never adds or removes a
+    flow, so reports that only need flow columns (time, date, addresses,
+    ports, bytes) read the flows directly and skip the DNS, TLS, HTTP and
+    socket joins.
+    """
+    return flows(spark, root).select(*[c for c in NETWORK_COLUMNS if c not in ENRICHED_COLUMNS])
+
+
+ENRICHED_COLUMNS = ["hostname", "tls_server_name", "http_host", "actor_pid", "actor_name"]

@@ -394,13 +394,13 @@ def top_hostnames_latest(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def top_dst_ips_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most frequent destination addresses of the newest date."""
-    latest = R.newest_date(I.network_table(spark, root)).filter(F.col("dst_ip").isNotNull())
+    latest = R.newest_date(I.network_flow_columns(spark, root)).filter(F.col("dst_ip").isNotNull())
     return R.top_k(latest, "dst_ip", k)
 
 
 def top_dst_ports_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most frequent destination ports, compared as text, of the newest date."""
-    return R.top_ports(I.network_table(spark, root), k)
+    return R.top_ports(I.network_flow_columns(spark, root), k)
 
 
 def top_actors_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -410,7 +410,7 @@ def top_actors_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def top_destinations_last_hour(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Destinations with the most bytes in the last hour of the newest date."""
-    return R.top_destinations_last_hour(I.network_table(spark, root), k)
+    return R.top_destinations_last_hour(I.network_flow_columns(spark, root), k)
 
 
 DEFAULT_DOMAIN = "example"
