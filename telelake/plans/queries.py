@@ -257,9 +257,15 @@ def sensitive_file_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sensitive_backfilled(spark: SparkSession, root: str) -> DataFrame:
+    """Sensitive file events with process details from the final catalog.
+
+    These reports do not show ancestry, so the catalog is the last launch per
+    pid without the lineage walk.
+    """
     lists = I.rule_lists(spark, root)
     events = D.sensitive_file_events(I.files(spark, root), lists)
-    return C.file_process_backfill(events, I.catalog(spark, root))
+    names = I.names_catalog(spark, root).withColumn("lineage_pids", F.lit(None).cast("array<bigint>"))
+    return C.file_process_backfill(events, names)
 
 
 def sensitive_read_findings(spark: SparkSession, root: str) -> DataFrame:
