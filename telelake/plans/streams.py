@@ -53,3 +53,20 @@ def stream_network_activity(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(folder, "out")
     S.network_activity_stream(spark, root, out, os.path.join(folder, "checkpoint"))
     return spark.read.parquet(out)
+
+
+def scope_process_tree_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Agent-tree launches from the launch and exit streams, tracked pids kept per host in state."""
+    folder = S.job_folder(spark, "scope-process-tree")
+    out = os.path.join(folder, "out")
+    S.scope_stream(spark, root, out, os.path.join(folder, "checkpoint"))
+    return spark.read.parquet(out).select("host_id", "file_path", "line_no", "pid", "ppid", "binary", "seconds")
+
+
+def scope_file_events_stream(spark: SparkSession, root: str) -> DataFrame:
+    """File events of tracked agent-tree pids from the launch, file and exit streams."""
+    folder = S.job_folder(spark, "scope-file-events")
+    out = os.path.join(folder, "out")
+    S.scope_stream(spark, root, out, os.path.join(folder, "checkpoint"), with_files=True)
+    return spark.read.parquet(out).select("host_id", "file_path", "line_no", "pid", "activity_name", "path",
+                                          "seconds")

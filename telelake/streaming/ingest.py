@@ -263,3 +263,30 @@ def network_activity_stream(spark: SparkSession, root: str, out: str, checkpoint
 
     stream = landed_stream(spark, root, "zeek_conn", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+# --- agent-tree scoping ----------------------------------------------------------------------
+
+def scope_stream(spark: SparkSession, root: str, out: str, checkpoint: str, with_files: bool = False,
+                 seeds=None, max_files_per_trigger: int | None = None) -> None:
+    """Scope launches (or file events) to the agent tree as they land, keeping tracked pids per host.
+
+    Launch, exit and (with ``with_files``) file-event lines are typed as they
+    arrive, repeated landed lines are dropped, and each host's events are
+    replayed in time order against the host's tracked pid set, which lives in
+    the query's state and survives restarts. Kept rows are appended to ``out``.
+    Deliveries are expected in time order per host, as sensors land them; the
+    batch jobs handle arbitrary arrival order.
+    """
+    from telelake.operators import scope as SC
+
+    seeds = list(seeds or SC.DEFAULT_SEEDS)
+    boots = L.boot_times(spark, root)
+    launches = O.process_descriptions(landed_stream(spark, root, "ebpf_exec", max_files_per_trigger), boots)
+    exits = O.exit_records(landed_stream(spark, root, "ebpf_exit", max_files_per_trigger), boots)
+    files = (O.file_operations(landed_stream(spark, root, "ebpf_file", max_files_per_trigger), boots)
+             if with_files else None)
+    events = SC.replay_events(launches, exits, files)
+    kept = SC.tracked_pid_replay(events, seeds, SC.comm_seeds(seeds) if with_files else (),
+                                 emit_kind=SC.FILE_EVENT if with_files else SC.LAUNCH)
+    run_until_caught_up(kept.writeStream.format("parquet").option("path", out), checkpoint)

@@ -83,3 +83,21 @@ def test_dns_drift_stream_keeps_baseline(spark, small_root, tmp_path):
     all_names = queries.dns_first_seen(spark, small_root).select("host_id", "name")
     assert rows(baseline.select("host_id", "name")) == rows(all_names)
     assert findings.count() == findings.select("host_id", "name").distinct().count()
+
+
+def test_scope_stream_survives_restarts(spark, small_root, tmp_path):
+    from telelake.plans import queries as Q
+
+    root = str(tmp_path / "landing")
+    day = L.file_date(F.col("file_path"))
+    early = day <= F.lit("2026-03-08").cast("date")
+    logs = ["ebpf_exec", "ebpf_exit", "ebpf_file"]
+    steps = landing_in_three_steps(spark, small_root, root, logs, [early, ~early, ~early])
+    for kind, with_files, batch in [("launch", False, Q.scope_process_tree), ("file", True, Q.scope_file_events)]:
+        out, ck = str(tmp_path / f"out-{kind}"), str(tmp_path / f"ck-{kind}")
+        for step in steps:
+            step()
+            S.scope_stream(spark, root, out, ck, with_files=with_files)
+        key = ["host_id", "file_path", "line_no"]
+        got = rows(spark.read.parquet(out).select(*key))
+        assert got == rows(batch(spark, small_root).select(*key))
