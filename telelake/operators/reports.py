@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from telelake.functions import times as T
+
 LAST_HOUR_MS = 3600000
 
 
@@ -76,9 +78,11 @@ def latest_summary(df: DataFrame) -> DataFrame:
 
 def top_destinations_last_hour(net: DataFrame, k: int = 10) -> DataFrame:
     """Bytes per destination in the last hour of the newest date (NULL bytes count 0)."""
-    latest = newest_date(net)
-    cutoff = latest.agg(F.max("time")).scalar() - F.lit(LAST_HOUR_MS)
-    window = latest.filter((F.col("time") >= cutoff) & F.col("dst_ip").isNotNull())
+    # The date follows from the time, so the newest date's greatest time is the
+    # table's greatest time: one scalar subquery instead of two.
+    newest = net.agg(F.max("time")).scalar()
+    window = net.filter((F.col("date") == T.utc_date(newest)) & (F.col("time") >= newest - F.lit(LAST_HOUR_MS))
+                        & F.col("dst_ip").isNotNull())
     return top_k(window, "dst_ip", k, measure=F.coalesce(F.col("bytes"), F.lit(0)), name="bytes")
 
 
