@@ -126,7 +126,8 @@ def conn_actor(flows: DataFrame, connects: DataFrame, tolerance: float = ACTOR_T
     b = F.lit(float(bucket_seconds))
     tol = F.lit(float(tolerance))
     flow_cols = flows.columns
-    c = connects.select(
+    c = connects.filter(F.col("dst_ip").isNotNull() & F.col("dst_port").isNotNull()
+                        & F.col("seconds").isNotNull()).select(
         "host_id", F.col("dst_ip").alias("_ip"), F.col("dst_port").alias("_port"),
         F.col("seconds").alias("_t"), F.lit(0).alias("_kind"),
         F.col("file_path").alias("_fp"), F.col("line_no").alias("_ln"),
@@ -136,8 +137,10 @@ def conn_actor(flows: DataFrame, connects: DataFrame, tolerance: float = ACTOR_T
     c = c.withColumn("_buckets", F.when(F.col("_t") >= (c_bucket + 1) * b - tol,
                                         F.array(c_bucket, c_bucket + 1)).otherwise(F.array(c_bucket)))
     c = c.withColumn("_bucket", F.explode("_buckets")).drop("_buckets")
-    f = flows.filter(F.col("dst_ip").isNotNull() & F.col("dst_port").isNotNull() & F.col("ts").isNotNull())
-    f = f.select("host_id", F.col("dst_ip").alias("_ip"), F.col("dst_port").alias("_port"),
+    # Flows without an address, port or time share no partition with any
+    # connect (connects without them are dropped above), so they pass through
+    # unattributed without a second evaluation of ``flows``.
+    f = flows.select("host_id", F.col("dst_ip").alias("_ip"), F.col("dst_port").alias("_port"),
                  F.col("ts").alias("_t"), F.lit(1).alias("_kind"),
                  F.col("file_path").alias("_fp"), F.col("line_no").alias("_ln"),
                  F.lit(None).cast(c.schema["_conn"].dataType).alias("_conn"),
@@ -156,11 +159,7 @@ def conn_actor(flows: DataFrame, connects: DataFrame, tolerance: float = ACTOR_T
                                               F.concat(F.lit("pid-"), F.col("_last.pid").cast("string"))))
                        .alias("actor_name"),
                        F.when(F.col("_last").isNotNull(), gap).alias("actor_gap"))
-    unmatched = (flows.filter(F.col("dst_ip").isNull() | F.col("dst_port").isNull() | F.col("ts").isNull())
-                 .withColumn("actor_pid", F.lit(None).cast("bigint"))
-                 .withColumn("actor_name", F.lit(None).cast("string"))
-                 .withColumn("actor_gap", F.lit(None).cast("double")))
-    return matched.unionByName(unmatched)
+    return matched
 
 
 # --- Point-in-time lineage ----------------------------------------------------
