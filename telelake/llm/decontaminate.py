@@ -83,12 +83,13 @@ class ItemIndex:
         if not hit.any():
             return []
         at = np.nonzero(hit)[0]
-        hit[at] = np.isin(shingles[at], self.shingles)
+        place = np.minimum(np.searchsorted(self.shingles, shingles[at]), len(self.shingles) - 1)
+        hit[at] = self.shingles[place] == shingles[at]
         hits = np.append(0, np.cumsum(hit))
         best: dict[int, tuple[float, int]] = {}
-        for size in np.unique(self.sizes[self.sizes <= len(shingles)]).tolist():
+        for size in np.unique(self.sizes[self.sizes <= min(len(shingles), hits[-1] / self.similarity)]).tolist():
             starts = np.nonzero(hits[size:] - hits[:-size] >= self.similarity * size)[0]
-            for run in np.split(starts, np.nonzero(np.diff(starts) > size)[0] + 1):
+            for run in np.split(starts, np.nonzero(np.diff(starts) > size)[0] + 1) if len(starts) else ():
                 for k in range(0, len(run), WINDOWS_AT_ONCE):
                     self._compare(shingles, run[k:k + WINDOWS_AT_ONCE], size, best)
         whole = len(words(text)) if best else 0
