@@ -11,8 +11,8 @@ agrees in ``MATCHES`` of them but for a chance of about 1 in 20,000, so
 * a document whose own shingles, those nobody else has, rule out any link is left out too.
 
 Equal sets are one entry. Each entry is first compared with the most central one of its lists, which joins nearly all of a
-large group in linear work. Only entries that share a list and still lie in different components are
-compared as pairs. So no group is ever expanded into all its pairs, and none is collected into one task.
+large group in linear work. Entries that share a list and still lie in different components are compared
+as pairs, unless their own shingles rule the link out. No group is collected into one task.
 
 Documents without words have no shingles and are linked with nothing; shorter ones than five words are one
 shingle. A missing text counts as empty.
@@ -88,6 +88,12 @@ def _postings(entries: DataFrame) -> DataFrame:
     return own.select("id", F.explode(rarest.getField("posting")).alias("posting"))
 
 
+def _possible() -> Column:
+    """Whether ``a`` and ``b`` can be linked, if all that each of them has and isn't its own is common to both."""
+    common = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))
+    return common * 100 >= (F.col("a_size") + F.col("b_size") - common) * PERCENT
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` with enough matching coordinates whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -140,19 +146,22 @@ def similar_components(docs: DataFrame) -> DataFrame:
     linkable = stored(shingles.join(own, "id", "left").join(entries.select("id", "coordinates"), "id")
                       .withColumn("own", F.coalesce("own", F.lit(0)))
                       .where((F.size("shingles") - F.col("own")) * 100 >= F.size("shingles") * PERCENT))
-    postings = stored(postings.join(linkable.select("id", "own"), "id"))
+    postings = stored(postings.join(linkable.select("id", "own", F.size("shingles").alias("size")), "id"))
 
-    centres = stored(postings.groupBy("posting").agg(F.min(F.struct("own", "id")).alias("centre")).select("posting", F.col("centre.id").alias("a")))
-    nearest = (postings.join(centres, "posting").where("id <> a").groupBy("id", "a").agg(F.count("*").alias("n"))
+    centres = stored(postings.groupBy("posting").agg(F.min(F.struct("own", "size", "id")).alias("centre"))
+                     .select("posting", *[F.col(f"centre.{c}").alias(f"a{end}") for c, end in (("id", ""), ("own", "_own"), ("size", "_size"))]))
+    nearest = (postings.withColumnsRenamed({"own": "b_own", "size": "b_size"}).join(centres, "posting")
+               .where((F.col("id") != F.col("a")) & _possible()).groupBy("id", "a").agg(F.count("*").alias("n"))
                .groupBy("id").agg(F.max(F.struct("n", "a")).alias("best")).select(F.col("best.a").alias("a"), F.col("id").alias("b")))
     links = stored(_links(nearest, linkable))
     parts = stored(connected(links))
 
-    placed = postings.join(parts, "id", "left").select("posting", "id", F.coalesce("component", "id").alias("part"))
+    placed = postings.join(parts, "id", "left").select("posting", "id", "own", "size", F.coalesce("component", "id").alias("part"))
     apart = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
     placed = stored(placed.join(stored(apart), "posting", "left_semi"))
-    a, b = (placed.select("posting", F.col("id").alias(n), F.col("part").alias(f"{n}_part")) for n in "ab")
-    crossing = stored(a.join(b, "posting").where("a < b and a_part <> b_part").select("a", "b").distinct())
+    a, b = (placed.select("posting", F.col("id").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in ("part", "own", "size")]) for n in "ab")
+    differ = F.expr("a < b and a_part <> b_part")
+    crossing = stored(a.join(b, (a["posting"] == b["posting"]) & differ & _possible()).select("a", "b").distinct())
     more = _links(crossing, linkable)
     parts = connected(links.unionAll(more)).select(F.col("id").alias("first"), "component")
 
