@@ -15,8 +15,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telelake.llm.common import read_table
 
-VARIANTS = 4
-CACHED_WORDS = 150_000
+VARIANTS = 2
+CACHED_WORDS = 400_000
 DROPOUT = 0.1
 SEPARATOR = "▁"
 # No piece goes beyond the spaces before a word and the word, or over a line break.
@@ -40,13 +43,18 @@ class Pieces:
     """Vocabulary of a SentencePiece BPE model with byte fallback; spaces are written as spaces."""
 
     ids: dict[str, int]
-    scores: dict[str, float]
+    costs: dict[str, float]
     byte_ids: list[int]
     spelling: list[bytes]
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        with open(model_file, "rb") as file:
+            return cls.parse(file.read())
+
+    @classmethod
+    def parse(cls, model_bytes: bytes) -> Pieces:
+        model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
         ids: dict[str, int] = {}
         byte_ids, spelling = [0] * 256, [b""] * model.get_piece_size()
         for k in range(model.get_piece_size()):
@@ -57,7 +65,7 @@ class Pieces:
             elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
                 text = piece.replace(SEPARATOR, " ")
                 ids[text], spelling[k] = k, text.encode()
-        return cls(ids, {text: model.get_score(k) for text, k in ids.items()}, byte_ids, spelling)
+        return cls(ids, {text: -model.get_score(k) for text, k in ids.items()}, byte_ids, spelling)
 
     def decode(self, ids: list[int]) -> str:
         """The text that pieces spell, without the space that encoding puts before it."""
@@ -89,33 +97,28 @@ class Encoder:
 
     def segment(self, word: str, variant: int) -> list[int]:
         """Merge characters by an agenda, best score and then leftmost first, skipping by hash."""
-        scores = self.pieces.scores
+        costs, skip_below = self.pieces.costs, self.skip_below
         symbols = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         salt = xxhash.xxh3_64_intdigest(word, self.seed * VARIANTS + variant & _64)
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols):
-                merged = symbols[left] + symbols[right]
-                if (score := scores.get(merged)) is not None:
-                    heapq.heappush(agenda, (-score, left, right, merged))
-
-        for left in range(len(word) - 1):
-            propose(left, left + 1)
+        agenda = [(cost, left, left + 1, merged) for left, merged in enumerate(map("".join, pairwise(word)))
+                  if (cost := costs.get(merged)) is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, merged = heapq.heappop(agenda)
-            if not symbols[left] or not symbols[right] or after[left] != right or symbols[left] + symbols[right] != merged:
+            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != merged:
                 continue  # one side has gone into another merge
             draw = (salt ^ (left << 32 | len(merged))) * 0x9E3779B97F4A7C15 * 0xD6E8FEB86659FD93 & _64
-            if draw < self.skip_below:
+            if draw < skip_below:
                 continue
             symbols[left], symbols[right] = merged, ""
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            after[left] = beyond = after[right]
+            if beyond < len(symbols):
+                before[beyond] = left
+                if (cost := costs.get(wider := merged + symbols[beyond])) is not None:
+                    heapq.heappush(agenda, (cost, left, beyond, wider))
+            if (ahead := before[left]) >= 0 and (cost := costs.get(wider := symbols[ahead] + merged)) is not None:
+                heapq.heappush(agenda, (cost, ahead, left, wider))
         out: list[int] = []
         for symbol in filter(None, symbols):
             k = self.pieces.ids.get(symbol)
@@ -131,23 +134,30 @@ class _Segments(dict):
         self.encoder, self.variant = encoder, variant
 
     def __missing__(self, word: str) -> bytes:
-        made = self[word] = np.array(self.encoder.segment(word, self.variant), np.int32).tobytes()
+        made = self[word] = array("i", self.encoder.segment(word, self.variant)).tobytes()
         return made
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(model_bytes: bytes, seed: int, dropout: float) -> Encoder:
+    """The encoder of a Python worker, which keeps its known words from task to task."""
+    return Encoder(Pieces.parse(model_bytes), seed, dropout)
+
+
 def encode_documents(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
     """``doc_id, piece_ids, n_pieces, lossless`` of every document, ``lossless`` from decoding its pieces."""
-    pieces = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
+    with open(model_file, "rb") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(pieces.value, seed, dropout)
+        encoder = worker_encoder(model.value, seed, dropout)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 texts = part.column("text").to_pylist()
                 coded = [encoder.encode(t, str(d)) for t, d in zip(texts, part.column("doc_id").to_pylist(), strict=True)]
                 sizes = np.array([len(c) for c in coded], np.int32)
-                lossless = [pieces.value.decode(c.tolist()) == (t or "") for t, c in zip(texts, coded, strict=True)]
+                lossless = [encoder.pieces.decode(c.tolist()) == (t or "") for t, c in zip(texts, coded, strict=True)]
                 ids = pa.ListArray.from_arrays(np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32)), np.concatenate(coded))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(sizes), pa.array(lossless)],
                                                  ["doc_id", "piece_ids", "n_pieces", "lossless"])
