@@ -9,6 +9,8 @@ runs as plain expressions inside each task with no join.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,9 +34,9 @@ SEVERITY_LOW = 2
 SEVERITY_MEDIUM = 3
 
 RULE_TITLES = {
-    DNS_DRIFT_RULE: "New DNS Names Outside Existing Coverage",
-    UNEXPECTED_CHILD_RULE: "Unexpected Child Process from Agent Tree",
-    SENSITIVE_READ_RULE: "Sensitive File Read by Unexpected Process",
+    DNS_DRIFT_RULE: "Host looked up names that its earlier lookups do not cover",
+    UNEXPECTED_CHILD_RULE: "Coding agent started a program that is not on its allowlist",
+    SENSITIVE_READ_RULE: "Program that is not on the allowlist read a sensitive file",
 }
 
 
@@ -51,14 +53,9 @@ def rule_lists(rules: DataFrame) -> DataFrame:
     return rules.select("list_name", checked.alias("entry")).distinct()
 
 
-MAX_RULE_ENTRIES = 10000
-
-
 def rule_values(lists: DataFrame) -> dict[str, list[str]]:
-    """Entries of every list, sorted; the rule table is configuration of bounded size."""
-    rows = lists.limit(MAX_RULE_ENTRIES + 1).collect()
-    if len(rows) > MAX_RULE_ENTRIES:
-        raise ValueError(f"rule lists hold more than {MAX_RULE_ENTRIES} entries")
+    """Entries of every list, sorted; they are configuration and may be of any length."""
+    rows = lists.collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r["list_name"], []).append(r["entry"])
@@ -71,7 +68,8 @@ def rule_array(lists: DataFrame | dict[str, list[str]], name: str) -> Column:
     entries = values.get(name, [])
     if not entries:
         return F.array().cast("array<string>")
-    return F.array(*[F.lit(e) for e in entries])
+    # One JSON literal, folded once when the query is planned, however long the list is.
+    return F.from_json(F.lit(json.dumps(entries)), "array<string>")
 
 
 def _marked(name: Column, binary: Column, cwd: Column, argv: Column | None,

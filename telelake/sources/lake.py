@@ -7,10 +7,12 @@ replaces a whole class, stale dates included (static partition overwrite).
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 NETWORK_CLASS = 4001
 PROCESS_CLASS = 1007
@@ -42,6 +44,9 @@ def write_class(df: DataFrame, lake_root: str, layer: str, class_uid: int) -> st
      .option("partitionOverwriteMode", "static")
      .option("compression", "zstd")
      .partitionBy("date").parquet(path))
+    # A write of no rows leaves no data file to read the columns from.
+    (df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1)
+     .write.mode("overwrite").text(f"{path}/_schema"))
     return path
 
 
@@ -51,8 +56,9 @@ def scan_class(spark: SparkSession, lake_root: str, layer: str, class_uid: int,
     path = class_path(lake_root, layer, class_uid)
     if not _exists(path):
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    if schema is None:
+        schema = StructType.fromJson(json.loads(spark.read.text(f"{path}/_schema").first()[0]))
+    return spark.read.schema(schema).parquet(path)
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "jsonl") -> None:
