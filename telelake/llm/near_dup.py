@@ -12,7 +12,8 @@ agrees in ``MATCHES`` of them but for a chance of about 1 in 20,000, so
 
 Equal sets are one entry. Each entry is first compared with the most central one of its lists, which joins nearly all of a
 large group in linear work. Entries that share a list and still lie in different components are compared
-as pairs, unless their own shingles rule the link out. No group is collected into one task.
+as pairs, unless their own shingles or small sketches of both sets rule the link out. The sketches never rule out a
+pair that would be confirmed. No group is collected into one task.
 
 Documents without words have no shingles and are linked with nothing; shorter ones than five words are one
 shingle. A missing text counts as empty.
@@ -21,6 +22,7 @@ shingle. A missing text counts as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ WORDS = 5
 PERCENT = 85
 COORDINATES = 64
 MATCHES = 42
+SKETCH_BITS = 4
+PARITY_LONGS = 8
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.arange(COORDINATES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,6 +54,27 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least ^ _PLACES) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _sketch() -> list[Column]:
+    """Top bits of all coordinates: column k holds bit k of each, so equal coordinates have equal bits."""
+    return [F.expr(f"aggregate(coordinates, 0L, (bits, c) -> shiftleft(bits, 1) | getbit(c, {63 - k})) bits{k}") for k in range(SKETCH_BITS)]
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 512 classes has an odd number of shingles; two sets differ in no more classes than shingles."""
+    odd = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_LONGS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_match() -> Column:
+    """Whether the sketches of ``a`` and ``b`` leave room for enough equal coordinates and common shingles."""
+    def differ(name: str, count: int) -> list[Column]:
+        return [F.col(f"a_{name}{k}").bitwiseXOR(F.col(f"b_{name}{k}")) for k in range(count)]
+
+    unequal = F.bit_count(reduce(Column.bitwiseOR, differ("bits", SKETCH_BITS)))
+    apart = reduce(Column.__add__, map(F.bit_count, differ("odd", PARITY_LONGS)))
+    return (unequal <= COORDINATES - MATCHES) & (apart * (100 + PERCENT) <= (F.col("a_size") + F.col("b_size")) * (100 - PERCENT))
+
+
 def signed_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_key, coordinates``; the key is the same for equal sets."""
 
@@ -72,10 +97,11 @@ def signed_documents(docs: DataFrame) -> DataFrame:
 def _shingle_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            sets = [shingle_set(text.as_py()) for text in batch.column("text")]
+            lists = [pa.array([values.view(np.int64) for values in column], pa.list_(pa.int64())) for column in (sets, map(parity, sets))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "shingles", "odd"])
 
-    return docs.mapInArrow(run, "id long, shingles array<long>")
+    return docs.mapInArrow(run, "id long, shingles array<long>, odd array<long>")
 
 
 def _postings(entries: DataFrame) -> DataFrame:
@@ -158,10 +184,11 @@ def similar_components(docs: DataFrame) -> DataFrame:
 
     placed = postings.join(parts, "id", "left").select("posting", "id", "own", "size", F.coalesce("component", "id").alias("part"))
     apart = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
-    placed = stored(placed.join(stored(apart), "posting", "left_semi"))
-    a, b = (placed.select("posting", F.col("id").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in ("part", "own", "size")]) for n in "ab")
+    placed = placed.join(stored(apart), "posting", "left_semi")
+    placed = stored(placed.join(linkable.select("id", *_sketch(), *[F.get("odd", F.lit(k)).alias(f"odd{k}") for k in range(PARITY_LONGS)]), "id"))
+    a, b = (placed.select("posting", F.col("id").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in placed.columns[2:]]) for n in "ab")
     differ = F.expr("a < b and a_part <> b_part")
-    crossing = stored(a.join(b, (a["posting"] == b["posting"]) & differ & _possible()).select("a", "b").distinct())
+    crossing = stored(a.join(b, (a["posting"] == b["posting"]) & differ & _possible() & _may_match()).select("a", "b").distinct())
     more = _links(crossing, linkable)
     parts = connected(links.unionAll(more)).select(F.col("id").alias("first"), "component")
 
