@@ -221,8 +221,9 @@ def unexpected_child_stream(spark: SparkSession, root: str, out: str, checkpoint
 
     Typed launches accumulate in ``out/launches`` (the process history that
     later lineage walks need). Each micro-batch walks the ancestry of its new
-    launches only, against the whole stored history, flags the agent tree and
-    appends findings to ``out/findings``.
+    launches only, against the stored history and themselves, flags the agent
+    tree and appends findings to ``out/findings``. The launches enter the history
+    after that, so a batch that failed midway finds them new again when replayed.
     """
     launches_path, findings = os.path.join(out, "launches"), os.path.join(out, "findings")
     boots = L.boot_times(spark, root)
@@ -231,12 +232,12 @@ def unexpected_child_stream(spark: SparkSession, root: str, out: str, checkpoint
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = O.process_descriptions(batch, boots)
         new = _unseen(spark, typed, launches_path, KEY).persist()
-        new.write.mode("append").parquet(launches_path)
-        history = spark.read.parquet(launches_path)
+        history = _empty_like(spark, launches_path, new.schema).unionByName(new)
         lineage = C.process_lineage(history, spark=spark, starts=new.select(*KEY))
         tree = D.agent_tree(new, lineage, lists)
         hits = D.unexpected_child_findings(tree, lists).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         _unseen(spark, hits, findings, KEY).write.mode("append").parquet(findings)
+        new.write.mode("append").parquet(launches_path)
         new.unpersist()
 
     stream = landed_stream(spark, root, "ebpf_exec", max_files_per_trigger)

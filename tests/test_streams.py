@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
@@ -101,3 +102,22 @@ def test_scope_stream_survives_restarts(spark, small_root, tmp_path):
         key = ["host_id", "file_path", "line_no"]
         got = rows(spark.read.parquet(out).select(*key))
         assert got == rows(batch(spark, small_root).select(*key))
+
+
+def test_failed_batch_keeps_its_findings_when_replayed(spark, small_root, tmp_path, monkeypatch):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    root = str(tmp_path / "landing")
+    whole = F.lit(True)
+    landing_in_three_steps(spark, small_root, root, ["ebpf_exec"], [whole, whole, whole])[0]()
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped midway")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(S.C, "process_lineage", fail)
+        with pytest.raises(Exception, match="stopped midway"):
+            S.unexpected_child_stream(spark, root, out, ck)
+    S.unexpected_child_stream(spark, root, out, ck)
+    key = ["host_id", "file_path", "line_no"]
+    want = rows(queries.unexpected_child_findings(spark, small_root).select(*key))
+    assert want and rows(spark.read.parquet(os.path.join(out, "findings")).select(*key)) == want
