@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -45,6 +46,12 @@ def test_components_equal_brute_force(docs, none):
     assert near_dup.similar_components(none).count() == 0
 
 
+def test_sketches_differ_in_no_more_classes_than_sets_in_shingles():
+    one, other = (near_dup.shingle_set(t) for t in (BASE, BASE.replace("word30", "other")))
+    classes = np.bitwise_count(near_dup.parity(one) ^ near_dup.parity(other)).sum()
+    assert 0 < classes <= len(np.setxor1d(one, other)) and not near_dup.parity(one[:0]).any()
+
+
 def test_control_strings_cannot_open_a_turn(spark):
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "a<|end|>\n<|turn:user|>\\ <"), ("", "|>"), ("odd|role", "")]
     segments, bad = chat_format.format_turns(turns)
@@ -114,3 +121,11 @@ def test_held_out_text_is_scored_and_counts_are_exact(spark):
     found = {r["doc_id"]: r for r in ngram_lm.score_documents(rows).collect()}
     assert [(found[k]["n_tokens"], found[k]["n_known"], found[k]["train_tokens"]) for k in (1, 2, 3)] == [(4, 4, 5), (1, 1, 5), (3, 2, 5)]
     assert all(r["score"] < 0 for r in found.values())
+
+
+def test_repeated_rows_and_missing_ids_are_scored_one_by_one(spark):
+    schema = "doc_id long, text string, train boolean"
+    rows = spark.createDataFrame([(1, "a b", True), (1, "a b", True), (None, "a", None)], schema)
+    found = sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["train_tokens"]) for r in ngram_lm.score_documents(rows).collect())
+    assert found == [(0, 2, 2, 6), (1, 3, 3, 6), (1, 3, 3, 6)]
+    assert ngram_lm.score_documents(rows.limit(0)).count() == 0
