@@ -2,8 +2,8 @@
 
 Tokens are the words of a text, A-Z lower-cased, and one end token. Every text is cut into n-gram occurrences,
 which are packed for the shard of their context. A shard counts the occurrences of the training texts, builds the part of
-the trie that holds its contexts, and scores all occurrences it got; sums for each text are put together
-afterwards. So counts cover the whole corpus, the trie grows with it, and no machine needs all of it.
+the trie that holds its contexts, and scores all occurrences it got. It returns one row of sums for each batch of texts, and these are put together
+batch by batch. So counts cover the whole corpus, the trie grows with it, and no machine needs all of it.
 
 A trie part has two levels. Contexts are a monotone sequence with monotone pointers to their successors; successors
 are kept relative to their context, which makes them one monotone sequence too. Both are Elias-Fano coded and, with
@@ -13,17 +13,18 @@ Bigrams use absolute discounting over the frequencies of ``SKETCH`` hashed word
 probability is the mean of this model's and of smoothed word frequencies, so a text is never rated
 much below its words. Very frequent contexts are split by successor over several shards.
 
-Missing and empty texts consist of the end token.
+Missing and empty texts consist of the end token. Repeated rows are scored one by one; a document without an id keeps none.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,14 @@ from telelake.llm.common import fold, read_table, stored, word_hashes, words
 
 END = b"\n"
 SKETCH = 1 << 18
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 16 << 20
 DISCOUNT = 0.75
 STEP = 1 / 16  # of quantised log10 probabilities
-PART = "level long, shard long, keys binary, docs binary, ids binary, train binary, split binary"
+PART = ("level long, shard long, batch long, keys binary, docs binary, held binary, train binary, "
+        "ids binary, sizes binary, split binary")
+SCORED = ("level long, batch long, held binary, known binary, logs binary, ids binary, sizes binary, split binary, "
+          "tokens long, kinds long")
+NO_ID = np.iinfo(np.int64).min
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
@@ -133,80 +138,105 @@ def word_classes(docs: DataFrame) -> np.ndarray:
 
 
 def _pack(docs: DataFrame, frequency, shards: int) -> DataFrame:
-    """Occurrences of words (level 1) and word pairs (level 2), packed by shard for each batch of texts."""
+    """Each batch of texts: one row about its documents (level 0), and their occurrences of words (1) and word pairs (2) by shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = count(TaskContext.get().partitionId() << 32)
         for whole in batches:
             for start in range(0, len(whole), 2000):
-                batch = whole.slice(start, 2000)
-                texts = [_tokens(t.as_py()) for t in batch.column("text")]
-                doc = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(t) for t in texts])
-                word = np.concatenate(texts)
-                before = np.append(np.uint64(0), word[:-1])
-                before[np.append(0, np.cumsum([len(t) for t in texts])[:-1])] = 0
-                low = word & np.uint64(0xFFFFFFFF)
-                # A context with more than a quarter of a shard's share is dealt out by successor.
-                pieces = np.ceil(frequency.value[_class(before)] * shards * 4).astype(np.uint64)
-                context = (before + low % pieces * _MIX) * _MIX >> _HALF
-                ids = batch.column("doc_id").to_numpy().astype(np.int64)
-                train = batch.column("train").to_numpy(zero_copy_only=False)
-                for level, key, place in ((1, word, word >> _HALF), (2, context << _HALF | low, context)):
-                    shard = (place * np.uint64(2654435761) >> np.uint64(7)) % np.uint64(shards)
-                    order = np.lexsort((key, shard))
-                    ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-                    for s in np.nonzero(np.diff(ends))[0].tolist():
-                        own = order[ends[s]:ends[s + 1]]
-                        gaps = np.diff(key[own], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-                        held, at = np.unique(doc[own], return_inverse=True)
-                        # Each piece of a context that is dealt out has an equal share of its probability.
-                        split = np.bincount(at, np.log10(pieces[own]), len(held)) if level == 2 else np.zeros(len(held))
-                        yield pa.RecordBatch.from_pylist([{
-                            "level": level, "shard": s, "keys": gaps.tobytes(), "docs": at.astype(np.uint16).tobytes(),
-                            "ids": ids[held].tobytes(), "train": train[held].tobytes(), "split": split.astype(np.float32).tobytes()}])
-
-    return docs.select("doc_id", "text", "train").mapInArrow(run, PART)
+                yield from pack(whole.slice(start, 2000), next(number))
+
+    def pack(batch: pa.RecordBatch, number: int) -> Iterator[pa.RecordBatch]:
+        texts = [_tokens(t.as_py()) for t in batch.column("text")]
+        sizes = np.array([len(t) for t in texts], np.int64)
+        doc = np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
+        word = np.concatenate(texts)
+        before = np.append(np.uint64(0), word[:-1])
+        before[np.cumsum(sizes) - sizes] = 0
+        low = word & np.uint64(0xFFFFFFFF)
+        # A context with more than a quarter of a shard's share is dealt out by successor; each piece has an equal share of its probability.
+        pieces = np.ceil(frequency.value[_class(before)] * shards * 4).astype(np.uint64)
+        context = (before + low % pieces * _MIX) * _MIX >> _HALF
+        train = batch.column("train").fill_null(False).to_numpy(zero_copy_only=False)
+        yield _row(PART, level=0, shard=number, batch=number, ids=batch.column("doc_id").fill_null(NO_ID).to_numpy(), sizes=sizes,
+                   split=np.bincount(doc, np.log10(pieces), len(texts)))
+        for level, key, place in ((1, word, word >> _HALF), (2, context << _HALF | low, context)):
+            shard = (place * np.uint64(2654435761) >> np.uint64(7)) % np.uint64(shards)
+            order = np.lexsort((key, shard))
+            ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+            for s in np.nonzero(np.diff(ends))[0].tolist():
+                own = order[ends[s]:ends[s + 1]]
+                gaps = np.diff(key[own], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+                held, at = np.unique(doc[own], return_inverse=True)
+                yield _row(PART, level=level, shard=s, batch=number, keys=gaps, docs=at.astype(np.uint16), held=held, train=train[held])
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text", "train").mapInArrow(run, PART)
+
+
+def _row(schema: str, **values: int | np.ndarray) -> pa.RecordBatch:
+    """One row of numbers and arrays; columns without a value are null."""
+    kinds = dict(column.split() for column in schema.split(", "))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v.tobytes() if isinstance(v := values.get(name), np.ndarray) else v], pa.binary() if kind == "binary" else pa.int64())
+         for name, kind in kinds.items()], list(kinds))
 
 
 def _score_shard(frequency):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        level, out = int(rows["level"].iloc[0]), []
+    def run(rows: pa.Table) -> pa.Table:
+        level = rows["level"][0].as_py()
+        if not level:
+            return pa.Table.from_batches([_row(SCORED, level=0, batch=r["batch"], **{k: np.frombuffer(r[k], np.uint8) for k in ("ids", "sizes", "split")})
+                                          for r in rows.to_pylist()])
         parts = []
-        for keys, docs, ids, train, split in rows[["keys", "docs", "ids", "train", "split"]].itertuples(index=False):
-            gaps = np.ascontiguousarray(np.frombuffer(keys, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-            parts.append((np.cumsum(gaps, dtype=np.uint64), np.frombuffer(docs, np.uint16), np.frombuffer(ids, np.int64),
-                          np.frombuffer(train, bool), np.frombuffer(split, np.float32)))
-        learned, counts = np.unique(np.concatenate([key[train[doc]] for key, doc, _, train, _ in parts]), return_counts=True)
+        for r in rows.select(["batch", "keys", "docs", "held", "train"]).to_pylist():
+            gaps = np.ascontiguousarray(np.frombuffer(r["keys"], np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+            parts.append((r["batch"], np.cumsum(gaps, dtype=np.uint64), np.frombuffer(r["docs"], np.uint16), r["held"], np.frombuffer(r["train"], bool)))
+        learned, counts = np.unique(np.concatenate([key[train[doc]] for _, key, doc, _, train in parts]), return_counts=True)
         trie = TriePart(learned, counts, frequency.value).open() if level == 2 else None
-        for key, doc, ids, _, split in parts:
+        out = [_row(SCORED, level=level, tokens=int(counts.sum()), kinds=len(learned))]
+        for batch, key, doc, held, _ in parts:
+            found = {"held": np.frombuffer(held, np.uint16)}
             if trie:
-                logs, known = trie.search(key), np.zeros(len(key))
+                found["logs"] = np.bincount(doc, trie.search(key))
             else:
                 place = np.minimum(np.searchsorted(learned, key), max(len(learned) - 1, 0))
                 known = learned[place] == key if len(learned) else np.zeros(len(key), bool)
-                logs = np.log10(np.where(known, counts[place] if len(learned) else 0, 0) + 0.1)
-            out.append(pd.DataFrame({"doc_id": ids, "level": level, "n": np.bincount(doc), "known": np.bincount(doc, known).astype(np.int64),
-                                     "logs": np.bincount(doc, logs) - split}))
-        total = pd.DataFrame({"doc_id": [None], "level": [level], "n": [int(counts.sum())], "known": [len(learned)], "logs": [0.0]})
-        return pd.concat([*out, total]).astype({"doc_id": "Int64"})
+                found["known"] = np.bincount(doc, known).astype(np.int32)
+                found["logs"] = np.bincount(doc, np.log10(np.where(known, counts[place] if len(learned) else 0, 0) + 0.1))
+            out.append(_row(SCORED, level=level, batch=batch, **found))
+        return pa.Table.from_batches(out)
 
     return run
 
 
+def _sum_batch(rows: pa.Table) -> pa.Table:
+    """Put the shards' sums for one batch of texts together, one row for each text."""
+    parts = rows.to_pylist()
+    about = next(r for r in parts if r["level"] == 0)
+    ids, sizes = np.frombuffer(about["ids"], np.int64), np.frombuffer(about["sizes"], np.int64)
+    known, logs = np.zeros(len(ids), np.int64), np.zeros((3, len(ids)))
+    logs[2] -= np.frombuffer(about["split"])
+    for r in parts:
+        if r["level"]:
+            held = np.frombuffer(r["held"], np.uint16)
+            logs[r["level"], held] += np.frombuffer(r["logs"])
+            if r["level"] == 1:
+                known[held] += np.frombuffer(r["known"], np.int32)
+    return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_tokens": sizes, "n_known": known, "ones": logs[1], "pairs": logs[2]})
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of ``doc_id, text, train`` rows, learned from those with ``train``."""
     spark = docs.sparkSession
     frequency = spark.sparkContext.broadcast(word_classes(docs))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = _pack(docs, frequency, size // SHARD_BYTES + 1)
-    sums = stored(packed.groupBy("level", "shard").applyInPandas(
-        _score_shard(frequency), "doc_id long, level int, n long, known long, logs double"))
-    all_words = sums.where("doc_id is null and level = 1").agg(F.sum("n"), F.sum("known")).first()
+    scored = stored(packed.groupBy("level", "shard").applyInArrow(_score_shard(frequency), SCORED))
+    all_words = scored.where("batch is null and level = 1").agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = all_words[0] or 0, all_words[1] or 0
-    one, two = F.col("level") == 1, F.col("level") == 2
     base = F.col("ones") - F.col("n_tokens") * float(np.log10(tokens + 0.1 * (kinds + 1)))
     best = F.greatest("base_score", "pairs")
-    return (sums.where("doc_id is not null").groupBy("doc_id")
-            .agg(F.sum(F.when(one, F.col("n"))).alias("n_tokens"), F.sum(F.when(one, F.col("known"))).alias("n_known"),
-                 F.sum(F.when(one, F.col("logs"))).alias("ones"), F.sum(F.when(two, F.col("logs"))).alias("pairs"))
+    return (scored.where("batch is not null").drop("tokens", "kinds").groupBy("batch")
+            .applyInArrow(_sum_batch, "doc_id long, n_tokens long, n_known long, ones double, pairs double")
             .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "pairs")
             .withColumn("score", best + F.log10((F.pow(F.lit(10.0), F.col("base_score") - best) + F.pow(F.lit(10.0), F.col("pairs") - best)) / 2))
             .drop("pairs"))
