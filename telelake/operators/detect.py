@@ -116,7 +116,7 @@ def unexpected_child_findings(tree: DataFrame, lists) -> DataFrame:
                      F.lit(SEVERITY_MEDIUM).cast("bigint").alias("severity_id"),
                      "pid", "ppid", "uid", "binary", "argv",
                      F.coalesce("lineage_pids", F.array().cast("array<bigint>")).alias("lineage_pids"),
-                     "process_label", "cwd", "cmd_line")
+                     "process_label", "cwd", "cmd_line", "lineage")
 
 
 def sensitive_file_events(files: DataFrame, lists) -> DataFrame:

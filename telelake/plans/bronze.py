@@ -4,13 +4,14 @@ status, landing checks, routing of audit lines and the runtime-log merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telelake.functions import fields as J
 from telelake.functions import times as T
 from telelake.operators import observations as O
 from telelake.operators import quality as Q
+from telelake.sources import lake as LK
 from telelake.sources import landing as L
 
 KEY = L.LINE_KEY
@@ -28,31 +29,33 @@ def validated_lines(spark: SparkSession, root: str, logs: list[str] | None = Non
     return _union([Q.validate_lines(L.read_lines(spark, root, log), log) for log in (logs or L.CORRELATED_LOGS)])
 
 
-def validate_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every distinct landed line of the seven correlated logs."""
-    return validated_lines(spark, root).select("log", *KEY, "status")
+QUARANTINE = "bronze/quarantine"
+
+
+def validate_bronze_lines(spark: SparkSession, root: str, quarantine_mode: bool = True) -> DataFrame:
+    """Status of every distinct landed line of the seven correlated logs.
+
+    Rejected lines go to the lake's quarantine table; without quarantine mode any of them fails the run.
+    """
+    validated = validated_lines(spark, root)
+    quarantine(validated, LK.lake_root(spark), quarantine_mode)
+    return validated.select("log", *KEY, "status")
 
 
 class RejectedLines(ValueError):
     """Raised when landed lines fail validation and quarantine mode is off."""
 
 
-def quarantine(validated: DataFrame, quarantine_path: str, quarantine_mode: bool = True) -> DataFrame:
-    """Split validated lines: rejects (with raw text and reason) go to a quarantine table.
+def quarantine(validated: DataFrame, lake: str, quarantine_mode: bool = False) -> None:
+    """Replace the quarantine table with the rejected lines, their raw text and the reason.
 
-    Without quarantine mode any rejection fails the run before anything is
-    written. Returns the accepted lines.
+    Without quarantine mode any rejection fails the run before anything is written.
     """
     rejects = validated.filter(F.col("status") != F.lit(Q.STATUS_OK))
-    if not quarantine_mode:
-        first = rejects.select("log", "file_path", "line_no", "status").limit(1).collect()
-        if first:
-            r = first[0]
-            raise RejectedLines(f"{r['log']} {r['file_path']}:{r['line_no']}: {r['status']}")
-    else:
-        (rejects.select("log", *KEY, F.col("status").alias("reason"), "line")
-         .write.mode("append").partitionBy("log").parquet(quarantine_path))
-    return validated.filter(F.col("status") == F.lit(Q.STATUS_OK))
+    if quarantine_mode:
+        LK.write_tables({QUARANTINE: rejects.select("log", *KEY, F.col("status").alias("reason"), "line")}, lake, "log")
+    elif first := rejects.select("log", "file_path", "line_no", "status").first():
+        raise RejectedLines(f"{first['log']} {first['file_path']}:{first['line_no']}: {first['status']}")
 
 
 def bronze_key_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +86,42 @@ MAPPED_KEYS = {
 }
 
 
+# Keys that the event tables have columns for; the others are kept beside the record as leftovers.
+_ZEEK_KEYS = ["ts", "uid", *ZEEK_ID_KEYS]
+EVENT_KEYS = {
+    "zeek_conn": [*_ZEEK_KEYS, "proto", "ip_proto", "local_orig", "local_resp", "orig_bytes", "resp_bytes",
+                  "orig_pkts", "resp_pkts", "duration"],
+    "zeek_http": [*_ZEEK_KEYS, "method", "host", "uri", "status_code", "status_msg", "user_agent",
+                  "request_body_len", "response_body_len"],
+    "zeek_ssl": [*_ZEEK_KEYS, "server_name", "version", "cipher", "curve", "resumed"],
+    "ebpf_exec": [k for k in MAPPED_KEYS["ebpf_exec"] if k != "container_id"],
+    "ebpf_file": MAPPED_KEYS["ebpf_file"],
+}
+
+
+def leftovers(log: str, record: Column) -> Column:
+    """Map of a record's top-level keys, null values included, that the log's event table has no column for."""
+    known = F.array(*[F.lit(k) for k in sorted(set(EVENT_KEYS[log]))])
+    return F.map_filter(F.try_variant_get(record, "$", "map<string,variant>"), lambda k, _: ~F.array_contains(known, k))
+
+
+def leftovers_json(log: str, record: Column) -> Column:
+    """The leftovers as a JSON object, NULL when there are none."""
+    return F.nullif(F.to_json(leftovers(log, record), {"ignoreNullFields": "false"}), F.lit("{}"))
+
+
+def event_leftovers(spark: SparkSession, root: str) -> DataFrame:
+    """Records with input keys outside the event tables' columns: these keys and their values."""
+    parts = []
+    for log in EVENT_KEYS:
+        v = F.col("v")
+        objects = O.parsed(L.read_lines(spark, root, log)).select(
+            F.lit(log).alias("log"), *KEY, F.sort_array(F.map_keys(leftovers(log, v))).alias("keys"),
+            leftovers_json(log, v).alias("leftovers"))
+        parts.append(objects.where("leftovers is not null").dropDuplicates(["log", *KEY]))
+    return _union(parts)
+
+
 def unmapped_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per log carrying each top-level key outside the log's mapped fields."""
     parts = []

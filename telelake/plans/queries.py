@@ -7,7 +7,7 @@ the documented defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,6 +21,7 @@ from telelake.operators import observations as O
 from telelake.operators import reports as R
 from telelake.operators import scope as S
 from telelake.plans import inputs as I
+from telelake.sources import lake as LK
 from telelake.sources import landing as L
 
 KEY = L.LINE_KEY
@@ -143,10 +144,20 @@ def process_lineage(spark: SparkSession, root: str) -> DataFrame:
     return I.lineage(spark, root).select(*KEY, "lineage_pids", "lineage_names", "depth")
 
 
+CATALOG = "state/process_catalog"
+
+
 def process_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Last launch of every pid on every host, with its lineage then."""
-    return I.catalog(spark, root).select("host_id", "pid", "ppid", "uid", "name", "binary", "argv",
-                                         "seconds", "lineage_pids")
+    """Last launch of every pid on every host, with its lineage then.
+
+    The landed launches are merged into the lake's stored catalog, where the later launch of a pid wins.
+    """
+    lake = LK.lake_root(spark)
+    fresh, stored = I.catalog(spark, root), LK.scan_table(spark, lake, CATALOG)
+    merged = fresh if stored is None else C.merge_catalog(stored.select(*fresh.columns), fresh)
+    LK.write_tables({CATALOG: merged.withColumn("part", F.pmod(F.hash("host_id"), F.lit(16)))}, lake, "part")
+    return LK.scan_table(spark, lake, CATALOG).select("host_id", "pid", "ppid", "uid", "name", "binary", "argv",
+                                                      "seconds", "lineage_pids")
 
 
 def file_process_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -291,28 +302,45 @@ GOLD_COLUMNS = ["rule_uid", "host_id", "time", "date", "severity_id", "pid", "pr
                 "source_file", "source_line"]
 
 
-def gold_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All findings of the three rules as one flat table, rows without time dropped."""
+# What each rule saw, stored with its findings; a column is NULL where a rule has no such evidence.
+EVIDENCE = {
+    "ppid": "bigint", "uid": "bigint", "binary": "string", "cwd": "string", "argv": "array<string>",
+    "lineage": "array<struct<pid:bigint,ppid:bigint,uid:bigint,name:string,binary:string,cwd:string>>",
+    "open_flags": "string", "open_ops": "array<string>", "new_dns_names": "array<string>",
+    "existing_dns_names": "array<string>",
+}
+
+
+def _ancestors() -> Column:
+    """Full ancestor records, nearest first; empty text counts as missing."""
+    def text(value: Column) -> Column:
+        return F.when(value != F.lit(""), value)
+
+    return F.transform(F.coalesce("lineage", F.array()), lambda a: F.struct(
+        a["pid"].alias("pid"), a["ppid"].alias("ppid"), a["uid"].alias("uid"), text(a["name"]).alias("name"),
+        text(a["binary"]).alias("binary"), text(a["cwd"]).alias("cwd")))
+
+
+def finding_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All findings of the three rules with their evidence, rows without time dropped."""
     lists = I.rule_lists(spark, root)
     launches = I.launches(spark, root)
-    lin = I.lineage(spark, root, launches)
-    cat = C.process_catalog(launches, lin)
+    tree = D.agent_tree(launches, I.lineage(spark, root, launches), lists)
     fs = I.first_seen(spark, root)
-    drift = D.dns_drift_findings(fs, D.dns_uncovered_names(fs)).select(
-        "rule_uid", "host_id", "time", "severity_id",
-        F.lit(None).cast("bigint").alias("pid"), F.lit(None).cast("string").alias("process_label"),
-        F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("source_file"),
-        F.lit(None).cast("bigint").alias("source_line"))
-    child = D.unexpected_child_findings(D.agent_tree(launches, lin, lists), lists).select(
-        "rule_uid", "host_id", "time", "severity_id", "pid", "process_label",
-        F.lit(None).cast("string").alias("path"), F.col("file_path").alias("source_file"),
-        F.col("line_no").alias("source_line"))
-    events = C.file_process_backfill(D.sensitive_file_events(I.files(spark, root), lists), cat)
-    reads = D.sensitive_read_findings(events, lists).select(
-        "rule_uid", "host_id", "time", "severity_id", "pid", "process_label", "path",
-        F.col("file_path").alias("source_file"), F.col("line_no").alias("source_line"))
-    allf = drift.unionByName(child).unionByName(reads).filter(F.col("time").isNotNull())
-    return allf.withColumn("date", T.utc_date(F.col("time"))).select(*GOLD_COLUMNS)
+    source = {"file_path": "source_file", "line_no": "source_line"}
+    drift = D.dns_drift_findings(fs, D.dns_uncovered_names(fs)).drop("new_dns_name_count")
+    child = (D.unexpected_child_findings(tree, lists).withColumn("lineage", _ancestors())
+             .withColumnsRenamed(source).drop("lineage_pids", "cmd_line"))
+    reads = (D.sensitive_read_findings(_sensitive_backfilled(spark, root), lists)
+             .withColumnsRenamed(source | {"operations": "open_ops"}).drop("name", "cmd_line", "lineage_pids"))
+    found = (child.unionByName(reads, allowMissingColumns=True).unionByName(drift, allowMissingColumns=True)
+             .filter(F.col("time").isNotNull()).withColumn("date", T.utc_date(F.col("time"))))
+    return found.select(*GOLD_COLUMNS, *[F.col(c).cast(kind).alias(c) for c, kind in EVIDENCE.items()])
+
+
+def gold_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All findings of the three rules as one flat table, rows without time dropped."""
+    return finding_rows(spark, root).select(*GOLD_COLUMNS)
 
 
 def findings_by_rule_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -380,22 +408,22 @@ def flow_bytes_quantiles(spark: SparkSession, root: str) -> DataFrame:
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
 
 
-def silver_network_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The flat network activity rows (one per accepted flow record)."""
-    return I.network_table(spark, root)
+def _newest_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Flows of the newest date, to be enriched; enrichment never adds or removes a flow."""
+    return R.newest_date(I.flows(spark, root))
 
 
 def network_counts_latest(spark: SparkSession, root: str) -> DataFrame:
     """Flows and attributed flows of the newest date."""
-    latest = R.newest_date(I.network_table(spark, root))
+    latest = C.conn_actor(_newest_flows(spark, root).select(*KEY, "ts", "dst_ip", "dst_port"), I.actor_connects(spark, root))
     return latest.agg(F.count(F.lit(1)).cast("bigint").alias("flows"),
                       F.count("actor_pid").cast("bigint").alias("flows_with_actor"))
 
 
 def top_hostnames_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most frequent destination hostnames of the newest date."""
-    latest = R.newest_date(I.network_table(spark, root)).filter(F.col("hostname").isNotNull())
-    return R.top_k(latest, "hostname", k)
+    flows = _newest_flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip", "uid_key")
+    return R.top_k(I.flows_with_hostnames(spark, root, flows).filter(F.col("hostname").isNotNull()), "hostname", k)
 
 
 def top_dst_ips_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -411,7 +439,8 @@ def top_dst_ports_latest(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def top_actors_latest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Processes with the most attributed flows on the newest date."""
-    return R.top_actors(I.network_table(spark, root), k)
+    flows = _newest_flows(spark, root).select(*KEY, "date", "ts", "dst_ip", "dst_port")
+    return R.top_actors(C.conn_actor(flows, I.actor_connects(spark, root)), k)
 
 
 def top_destinations_last_hour(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -32,6 +32,7 @@ from telelake.operators import observations as O
 from telelake.operators import quality as Q
 from telelake.session import apply_job_settings, checkpoint_dir
 from telelake.sources import landing as L
+from telelake.sources.lake import path_exists
 
 KEY = L.LINE_KEY
 
@@ -66,15 +67,9 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _unseen(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """Rows whose key is not yet in the partitioned output ``table``."""
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return rows
     return rows.join(spark.read.parquet(table).select(*keys), keys, "left_anti")
 
@@ -120,7 +115,7 @@ def validate_bronze_stream(spark: SparkSession, root: str, out: str, checkpoint:
 def validated_status(spark: SparkSession, out: str) -> DataFrame:
     """Status of every line the validation stream has committed so far."""
     parts = [spark.read.parquet(os.path.join(out, t)).select("log", *KEY, "status")
-             for t in ("bronze", "quarantine") if _exists(spark, os.path.join(out, t))]
+             for t in ("bronze", "quarantine") if path_exists(spark, os.path.join(out, t))]
     if not parts:
         return spark.createDataFrame([], "log string, host_id string, file_path string, line_no bigint, status string")
     return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
@@ -168,7 +163,7 @@ def hourly_traffic(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _empty_like(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 # --- DNS coverage drift ----------------------------------------------------------------
@@ -202,7 +197,7 @@ def dns_drift_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                    .join(new, ["host_id", "name", "rank"], "inner")
                    .select("host_id", "name", "rank", F.col("latest_time").alias("time"),
                            F.lit(batch_id).cast("bigint").alias("batch_id")))
-        if _exists(spark, findings):
+        if path_exists(spark, findings):
             flagged = flagged.join(spark.read.parquet(findings).select("host_id", "name"), ["host_id", "name"],
                                    "left_anti")
         flagged.write.mode("append").parquet(findings)
