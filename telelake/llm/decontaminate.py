@@ -5,7 +5,7 @@ An index over four blocks of the fingerprints finds all items within ``RADIUS``
 differs in at most that many bits, some block differs in at most a quarter of them. What it finds is
 confirmed by the exact weighted Jaccard similarity of the shingles; shingles that several items share
 weigh less. Windows are fingerprinted only where enough of their shingles occur in any item at
-all, as no other window can reach the similarity.
+all, as no other window can reach the similarity. A text shorter than an item is compared with it as a whole.
 
 Items are taken in blocks of ``ITEMS_AT_ONCE``, one pass over the documents each, so their number is not
 limited. Items without words match nothing; an item of fewer than five words matches documents that consist
@@ -59,6 +59,7 @@ class ItemIndex:
         shared = Counter(x for s in self.sets for x in s.tolist())
         self.shingles = np.array(sorted(shared), np.uint64)
         self.weights = np.array([max(1, FULL_WEIGHT // shared[x]) for x in self.shingles.tolist()], np.int64)
+        self.totals = np.array([self.weight(s).sum() for s in self.sets], np.int64)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.shingles >> np.uint64(44)] = True
         self.prints = np.array([fingerprints(s, self.weight(s), np.zeros(1, np.int64), len(s))[0] for _, s in kept], np.uint64)
@@ -92,6 +93,8 @@ class ItemIndex:
             for run in np.split(starts, np.nonzero(np.diff(starts) > size)[0] + 1) if len(starts) else ():
                 for k in range(0, len(run), WINDOWS_AT_ONCE):
                     self._compare(shingles, run[k:k + WINDOWS_AT_ONCE], size, best)
+        if (self.sizes > len(shingles)).any():
+            self._compare_whole(shingles, best)
         whole = len(words(text)) if best else 0
         return [(self.ids[n], s, start, min(whole, int(self.sizes[n]) + WORDS - 1)) for n, (s, start) in sorted(best.items())]
 
@@ -108,6 +111,15 @@ class ItemIndex:
                 if similarity >= self.similarity and similarity > best.get(n, (0.0, 0))[0]:
                     best[n] = (similarity, start)
 
+    def _compare_whole(self, shingles: np.ndarray, best: dict[int, tuple[float, int]]) -> None:
+        """Compare a text with the items longer than it; only sets of about its weight can be similar."""
+        own = np.unique(shingles)
+        total = self.weight(own).sum()
+        alike = np.minimum(self.totals, total) >= self.similarity * np.maximum(self.totals, total)
+        for n in np.nonzero(alike & (self.sizes > len(shingles)))[0].tolist():
+            if (similarity := self._similarity(own, self.sets[n])) >= self.similarity:
+                best[n] = (similarity, 0)
+
     def _similarity(self, one: np.ndarray, other: np.ndarray) -> float:
         both = self.weight(np.intersect1d(one, other, assume_unique=True)).sum()
         return float(both / (self.weight(one).sum() + self.weight(other).sum() - both))

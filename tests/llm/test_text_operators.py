@@ -84,6 +84,13 @@ def test_passages_are_found_and_clean_texts_left(spark, docs, none):
     assert decontaminate.drop_leaks(none, items).count() == 0
 
 
+def test_a_text_shorter_than_an_item_is_found():
+    item = [f"quiz{k}" for k in range(15)]
+    index = decontaminate.ItemIndex([(1, " ".join(item)), (2, BASE)])
+    assert index.find(" ".join(item[:-1])) == [(1, 10 / 11, 0, 14)]
+    assert index.find(" ".join(item[:-4])) == []
+
+
 def test_later_similar_lines_go(spark):
     line = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     rows = spark.createDataFrame([(1, f"{line}\nshort one"), (2, f"first line is a new one here\n{line.upper()} lambda\nshort one"), (3, None)],
