@@ -96,17 +96,18 @@ def test_later_similar_lines_go(spark):
     rows = spark.createDataFrame([(1, f"{line}\nshort one"), (2, f"first line is a new one here\n{line.upper()} lambda\nshort one"), (3, None)],
                                  "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(rows).collect()}
-    assert found == {1: f"{line}\nshort one", 2: "first line is a new one here\nshort one", 3: ""}
+    assert found == {1: f"{line}\nshort one", 2: "first line is a new one here", 3: ""}
 
 
 def test_removed_lines_equal_brute_force(spark):
     rng = np.random.default_rng(3)
-    lines = [" ".join(f"w{k}" for k in rng.integers(0, 60, rng.integers(3, 30))) for _ in range(60)]
+    lines = [" ".join(f"w{k}" for k in rng.integers(0, 60, rng.integers(1, 30))) for _ in range(60)]
     lines += [line.replace("w1 ", "other ", 1) + " tail" * (n % 2) for n, line in enumerate(lines)] + lines[:5]
+    lines += ["one", "", "a b", "one two three four", "b a", " ", "One", "one two three four five", "one two three", ""]
     rows = [(k, "\n".join(lines[k * 5:k * 5 + 5])) for k in range(len(lines) // 5)]
-    sets = [set(line.split()) for line in lines]
-    gone = {(n // 5, n % 5) for n, one in enumerate(sets) if len(one) >= line_dedup.LEAST_WORDS and any(
-        len(other) >= line_dedup.LEAST_WORDS and 100 * len(one & other) >= line_dedup.PERCENT * len(one | other) for other in sets[:n])}
+    sets = [set(line.lower().split()) for line in lines]
+    gone = {(n // 5, n % 5) for n, one in enumerate(sets) if one and any(
+        100 * len(one & other) >= line_dedup.PERCENT * len(one | other) for other in sets[:n])}
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(gone) > 30 and {tuple(r) for r in found} == gone
 
