@@ -1,18 +1,19 @@
 """SentencePiece encoding with seeded merge dropout, and decoding.
 
-Byte-pair merges are taken from an agenda, best score first. Each candidate merge is skipped when a hash
-of the seed, the word and the merge's place falls below the dropout rate, so a seed always gives the same
-segmentation, another seed gives another one, and a rate of 0 gives the tokenizer's own. Whatever is
+Byte-pair merges are taken from an agenda, best score first. Each candidate merge is skipped at the dropout rate, by
+hashes of the seed, the document and the word's position. So a seed always gives the same segmentation, every
+occurrence of a word has its own one, and a rate of 0 gives the tokenizer's own. Whatever is
 skipped, the pieces spell the text, so decoding returns it exactly.
 
-A word has ``VARIANTS`` segmentations per seed, which alternate through a text. That gives variety within a
-text and lets a task keep the segmentations of frequent words. A missing or an empty text has no
+What is drawn for an occurrence are the gaps between skipped merges. A word and the merges skipped
+determine the segmentation, so a worker keeps those of recent words without a skipped merge and with a single one. A missing or an empty text has no
 pieces. The word separator character of the pieces, met in a text, is spelled in bytes.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
@@ -29,13 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telelake.llm.common import read_table
 
-VARIANTS = 2
-CACHED_WORDS = 400_000
+CACHED_SEGMENTS = 600_000
 DROPOUT = 0.1
 SEPARATOR = "▁"
 # No piece goes beyond the spaces before a word and the word, or over a line break.
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
-_64 = (1 << 64) - 1
+_STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass(frozen=True)
@@ -73,34 +73,63 @@ class Pieces:
 
 
 class Encoder:
-    """Encodes texts for one seed and remembers the segmentations of recent words."""
+    """Encodes texts for one seed and remembers recent segmentations."""
 
     def __init__(self, pieces: Pieces, seed: int = 0, dropout: float = DROPOUT) -> None:
-        self.pieces, self.seed = pieces, seed
-        self.skip_below = int(dropout * (1 << 64))
-        self.known = [_Segments(self, variant) for variant in range(VARIANTS if dropout else 1)]
+        self.pieces, self.seed, self.dropout = pieces, seed, dropout
+        with np.errstate(divide="ignore"):
+            self.log_kept = float(np.log1p(-dropout))
+        self.known = _Segments(self)
 
     def encode(self, text: str | None, key: str = "") -> np.ndarray:
-        """Piece ids of a text; ``key`` says which variant it starts with."""
+        """Piece ids of a text; texts with another ``key`` have other merges skipped."""
         if not text:
             return np.zeros(0, np.int32)
         words = _WORD.findall(" " + text)
-        step = len(self.known)
-        start = xxhash.xxh3_64_intdigest(key, self.seed) % step
-        out = [b""] * len(words)
-        for k in range(step):
-            known = self.known[(start + k) % step]
-            out[k::step] = map(known.__getitem__, words[k::step])
-            if len(known) > CACHED_WORDS:
-                known.clear()
+        found = list(map(self.known.__getitem__, words))
+        out = [ids for ids, _ in found]
+        if self.dropout:
+            tried = np.array([n for _, n in found])
+            places = np.arange(1, len(words) + 1, dtype=np.uint64) * _STEP + np.uint64(xxhash.xxh3_64_intdigest(key, self.seed))
+            first = self._merges_kept(places)
+            for k in np.nonzero(first < tried)[0].tolist():
+                out[k] = self._vary(words[k], int(first[k]), places[k].tobytes())
+        if len(self.known) > CACHED_SEGMENTS:
+            self.known.clear()
         return np.frombuffer(b"".join(out), np.int32)
 
-    def segment(self, word: str, variant: int) -> list[int]:
-        """Merge characters by an agenda, best score and then leftmost first, skipping by hash."""
-        costs, skip_below = self.pieces.costs, self.skip_below
+    def _merges_kept(self, places: np.ndarray) -> np.ndarray:
+        """How many merges go through before the first skipped one: a geometric draw for each place."""
+        bits = places
+        for _ in range(2):
+            bits = (bits ^ bits >> np.uint64(32)) * _MIX
+        bits ^= bits >> np.uint64(32)
+        return np.minimum(np.log(((bits >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / self.log_kept, 1 << 40).astype(np.int64)
+
+    def _next_skip(self, skip: int, place: bytes) -> int:
+        """The merge skipped after merge number ``skip``, by the same kind of draw."""
+        bits = xxhash.xxh3_64_intdigest(place, skip + 1) >> 11
+        return skip + 1 + int(min(math.log((bits + 1) * 2.0 ** -53) / self.log_kept, 1 << 40))
+
+    def _vary(self, word: str, skip: int, place: bytes) -> bytes:
+        """Piece ids of a word whose first skipped merge is number ``skip``."""
+        second, known = self._next_skip(skip, place), self.known.get((word, skip))
+        if known and second >= known[1]:
+            return known[0]
+        ids, tried = self.segment(word, skip, place)
+        made = array("i", ids).tobytes()
+        if second >= tried:
+            self.known[word, skip] = made, tried
+        return made
+
+    def segment(self, word: str, skip: int = -1, place: bytes = b"") -> tuple[list[int], int]:
+        """Merge characters by an agenda, best score and then leftmost first; also the number of merges tried.
+
+        Merge number ``skip`` and those that ``place`` draws after it are skipped; -1 skips none.
+        """
+        costs, tried = self.pieces.costs, 0
         symbols = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        salt = xxhash.xxh3_64_intdigest(word, self.seed * VARIANTS + variant & _64)
         agenda = [(cost, left, left + 1, merged) for left, merged in enumerate(map("".join, pairwise(word)))
                   if (cost := costs.get(merged)) is not None]
         heapq.heapify(agenda)
@@ -108,8 +137,9 @@ class Encoder:
             _, left, right, merged = heapq.heappop(agenda)
             if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != merged:
                 continue  # one side has gone into another merge
-            draw = (salt ^ (left << 32 | len(merged))) * 0x9E3779B97F4A7C15 * 0xD6E8FEB86659FD93 & _64
-            if draw < skip_below:
+            tried += 1
+            if tried - 1 == skip:
+                skip = self._next_skip(skip, place)
                 continue
             symbols[left], symbols[right] = merged, ""
             after[left] = beyond = after[right]
@@ -123,18 +153,19 @@ class Encoder:
         for symbol in filter(None, symbols):
             k = self.pieces.ids.get(symbol)
             out += [k] if k is not None else [self.pieces.byte_ids[b] for b in symbol.encode("utf-8", "replace")]
-        return out
+        return out, tried
 
 
 class _Segments(dict):
-    """Segmentations of one variant, made when first asked for."""
+    """Segmentations and numbers of merges tried; those of whole words are made when first asked for."""
 
-    def __init__(self, encoder: Encoder, variant: int) -> None:
+    def __init__(self, encoder: Encoder) -> None:
         super().__init__()
-        self.encoder, self.variant = encoder, variant
+        self.encoder = encoder
 
-    def __missing__(self, word: str) -> bytes:
-        made = self[word] = array("i", self.encoder.segment(word, self.variant)).tobytes()
+    def __missing__(self, word: str) -> tuple[bytes, int]:
+        ids, tried = self.encoder.segment(word)
+        made = self[word] = array("i", ids).tobytes(), tried
         return made
 
 

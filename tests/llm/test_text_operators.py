@@ -73,6 +73,17 @@ def test_pieces_decode_exactly_and_equal_the_library_without_dropout(docs):
     assert all(r["lossless"] for r in merge_dropout.encode_documents(docs, model_file).collect())
 
 
+def test_every_occurrence_of_a_word_draws_its_own_merges():
+    pieces = merge_dropout.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = merge_dropout.Encoder(pieces, seed=1)
+    plain, merges = encoder.segment(" international")
+    found = [tuple(encoder.encode("international", str(k)).tolist()) for k in range(4000)]
+    assert len(set(found)) > 10 and all(pieces.decode(list(ids)) == "international" for ids in set(found))
+    assert found == [tuple(merge_dropout.Encoder(pieces, seed=1).encode("international", str(k)).tolist()) for k in range(4000)]
+    assert found.count(tuple(plain)) / len(found) >= 0.9 ** merges - 0.03
+    assert len(merge_dropout.Encoder(pieces, dropout=1).encode("international")) == len(" international")
+
+
 def test_passages_are_found_and_clean_texts_left(spark, docs, none):
     item = " ".join(f"quiz{k}" for k in range(30))
     items = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
