@@ -1,17 +1,18 @@
-"""Language-model scores from an n-gram trie in Elias-Fano coding, split over tasks by context.
+"""Language-model scores from an n-gram trie in Elias-Fano coding, split over tasks by word pair.
 
-Tokens are the words of a text, A-Z lower-cased, and one end token. Every text is cut into n-gram occurrences,
-which are packed for the shard of their context. A shard counts the occurrences of the training texts, builds the part of
-the trie that holds its contexts, and scores all occurrences it got. It returns one row of sums for each batch of texts, and these are put together
-batch by batch. So counts cover the whole corpus, the trie grows with it, and no machine needs all of it.
+Tokens are the words of a text, A-Z lower-cased, and one end token. Texts are taken in batches. Each batch sends every
+different word and word pair once, with its count in the batch's training texts, to a shard. The shards of pairs
+put what they get into a part of the trie and answer each batch with the counts over the whole corpus; those of words do
+the same and add up how many successors each word has. So counts cover the whole corpus, the trie grows with it,
+no machine needs all of it, and a frequent word costs a shard one entry for each batch.
 
 A trie part has two levels. Contexts are a monotone sequence with monotone pointers to their successors; successors
 are kept relative to their context, which makes them one monotone sequence too. Both are Elias-Fano coded and, with
-one byte of quantised log probability per successor, lie in a memory-mapped temporary file.
+the place of each count in a list of the different counts, lie in a memory-mapped temporary file.
 
-Bigrams use absolute discounting over the frequencies of ``SKETCH`` hashed word classes, a table of fixed size. The text's
-probability is the mean of this model's and of smoothed word frequencies, so a text is never rated
-much below its words. Very frequent contexts are split by successor over several shards.
+Bigrams use absolute discounting over smoothed word frequencies, in which unseen words have a share of their own. The text's
+probability is the mean of this model's and of the smoothed word frequencies, so a text is never rated
+much below its words.
 
 Missing and empty texts consist of the end token. Repeated rows are scored one by one; a document without an id keeps none.
 """
@@ -31,14 +32,12 @@ from pyspark.sql import functions as F
 from telelake.llm.common import fold, read_table, stored, word_hashes, words
 
 END = b"\n"
-SKETCH = 1 << 18
 SHARD_BYTES = 16 << 20
 DISCOUNT = 0.75
-STEP = 1 / 16  # of quantised log10 probabilities
-PART = ("level long, shard long, batch long, keys binary, docs binary, held binary, train binary, "
-        "ids binary, sizes binary, split binary")
-SCORED = ("level long, batch long, held binary, known binary, logs binary, ids binary, sizes binary, split binary, "
-          "tokens long, kinds long")
+UNSEEN = 0.1
+TEXTS, WORDS, PAIRS, KINDS = range(4)  # levels of rows
+PACKED = "level long, shard long, batch long, keys binary, successors binary, counts binary, ids binary, sizes binary, tokens binary"
+COUNTED = "level long, shard long, batch long, keys binary, counts binary, kinds binary, all_tokens long, all_kinds long"
 NO_ID = np.iinfo(np.int64).min
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -68,23 +67,25 @@ class EliasFano:
 
 
 class TriePart:
-    """Contexts, their successors and quantised log probabilities in a memory-mapped file."""
+    """Contexts, their successors and the counts of these pairs in a memory-mapped file."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, frequency: np.ndarray) -> None:
-        """``pairs``: sorted distinct keys, context in the upper half and successor in the lower."""
+    def __init__(self, context: np.ndarray, successor: np.ndarray, counts: np.ndarray) -> None:
+        """Pairs in any order; counts of the same pair are added up, and pairs without any are left out."""
         self.file = tempfile.TemporaryFile()
-        context = pairs >> _HALF
-        first = np.nonzero(np.append(True, context[1:] != context[:-1]))[0] if len(pairs) else np.zeros(0, np.int64)
-        total = np.add.reduceat(counts, first) if len(pairs) else np.zeros(0)
-        kinds = np.diff(np.append(first, len(pairs)))
-        self.rest = DISCOUNT * kinds / np.maximum(total, 1)
-        rank = np.repeat(np.arange(len(first)), kinds)
-        share = np.maximum(counts - DISCOUNT, 0) / total[rank] + self.rest[rank] * frequency[_class(pairs)]
+        order = np.lexsort((successor, context))
+        order = order[counts[order] > 0]
+        context, successor, counts = context[order], successor[order], counts[order]
+        new = np.append(True, (context[1:] != context[:-1]) | (successor[1:] != successor[:-1]))[:len(context)]
+        pairs = np.nonzero(new)[0]
+        counts = np.add.reduceat(counts, pairs) if len(pairs) else counts
+        context, successor = context[pairs], successor[pairs]
+        first = np.nonzero(np.append(True, context[1:] != context[:-1])[:len(context)])[0]
+        rank = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(context))))
         self.contexts = EliasFano(context[first], self._keep)
-        self.pointers = EliasFano(np.append(first, len(pairs)), self._keep)
-        self.successors = EliasFano((rank.astype(np.uint64) << _HALF) + (pairs & np.uint64(0xFFFFFFFF)), self._keep)
-        self.costs = self._keep(np.minimum(np.round(-np.log10(share) / STEP), 255).astype(np.uint8))
-        self.frequency = frequency
+        self.pointers = EliasFano(np.append(first, len(context)), self._keep)
+        self.successors = EliasFano((rank << _HALF) + successor, self._keep)
+        self.values, places = np.unique(counts, return_inverse=True)
+        self.places = self._keep(_slim(places))
 
     def _keep(self, values: np.ndarray) -> np.ndarray:
         if not values.size:
@@ -99,145 +100,157 @@ class TriePart:
         self.context_keys, self.starts, self.below = self.contexts.all(), self.pointers.all().astype(np.int64), self.successors.all()
         return self
 
-    def search(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each pair: find the context, then its successor among the context's own."""
-        other = self.frequency[_class(keys)]
+    def search(self, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
+        """Count of each pair: find the context, then its successor among the context's own."""
         if not len(self.below):
-            return np.log10(other)
-        rank = np.minimum(np.searchsorted(self.context_keys, keys >> _HALF), len(self.context_keys) - 1)
-        known = self.context_keys[rank] == keys >> _HALF
-        wanted = (rank.astype(np.uint64) << _HALF) + (keys & np.uint64(0xFFFFFFFF))
+            return np.zeros(len(context), np.int64)
+        rank = np.minimum(np.searchsorted(self.context_keys, context), len(self.context_keys) - 1)
+        wanted = (rank.astype(np.uint64) << _HALF) + successor
         place = np.minimum(np.searchsorted(self.below, wanted), len(self.below) - 1)
-        found = known & (self.below[place] == wanted) & (place < self.starts[rank + 1])
-        return np.where(found, -STEP * self.costs[place], np.log10(other * np.where(known, self.rest[rank], 1)))
+        found = (self.context_keys[rank] == context) & (self.below[place] == wanted)
+        return np.where(found, self.values[self.places[place]], 0)
 
 
-def _class(keys: np.ndarray) -> np.ndarray:
-    """Word class of a successor, from the upper bits of its half of the key."""
-    return ((keys & np.uint64(0xFFFFFFFF)) >> np.uint64(14)).astype(np.int64)
+def _slim(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in the narrowest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max()) if len(values) else 0))
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    return word_hashes([*words(text), END])
+def _wide(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64)
 
 
-def word_classes(docs: DataFrame) -> np.ndarray:
-    """Probability of each hashed word class in the training texts; the table has a fixed size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SKETCH, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(counts, (_tokens(text.as_py()) & np.uint64(0xFFFFFFFF)) >> np.uint64(14), 1)
-        at = np.nonzero(counts)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["class", "n"])
-
-    found = (docs.where("train").select("text").mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))).toPandas()
-    counts = np.full(SKETCH, 0.1)
-    counts[found["class"].to_numpy(np.int64)] += found["n"].to_numpy()
-    return counts / counts.sum()
+def _row(schema: str, **values: int | np.ndarray) -> pa.RecordBatch:
+    """One row of numbers and arrays; columns without a value are null."""
+    kinds = dict(column.split() for column in schema.split(", "))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v.tobytes() if isinstance(v := values.get(name), np.ndarray) else v], pa.binary() if kind == "binary" else pa.int64())
+         for name, kind in kinds.items()], list(kinds))
 
 
-def _pack(docs: DataFrame, frequency, shards: int) -> DataFrame:
-    """Each batch of texts: one row about its documents (level 0), and their occurrences of words (1) and word pairs (2) by shard."""
+def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that gets any of the keys, with their places in order."""
+    shard = (keys * _MIX >> _HALF) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    for s in np.nonzero(np.diff(ends))[0].tolist():
+        yield s, order[ends[s]:ends[s + 1]]
+
+
+def _pairs(known: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``known`` of the context and successor of each different pair, and the pair of each token."""
+    before = np.append(0, tokens[:-1])
+    before[np.cumsum(sizes) - sizes] = 0
+    found, at = np.unique(before * len(known) + tokens, return_inverse=True)
+    return found // len(known), found % len(known), at
+
+
+def _pack_batch(batch: pa.RecordBatch, number: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """One row with the texts of a batch, and its different words and word pairs by shard."""
+    texts = [word_hashes([*words(t.as_py()), END]) for t in batch.column("text")]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    known, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+    known, tokens = np.append(np.uint64(0), known), tokens + 1  # 0 is the start of a text
+    learned = batch.column("train").fill_null(False).to_numpy(zero_copy_only=False)
+    train = np.repeat(learned, sizes)
+    yield _row(PACKED, level=TEXTS, batch=number, ids=batch.column("doc_id").fill_null(NO_ID).to_numpy(), sizes=sizes, keys=known, tokens=_slim(tokens))
+    counts = np.bincount(tokens[train], minlength=len(known))
+    counts[0] = learned.sum()
+    for s, own in _dealt(known, shards):
+        yield _row(PACKED, level=WORDS, shard=s, batch=number, keys=known[own], counts=_slim(counts[own]))
+    one, two, at = _pairs(known, tokens, sizes)
+    counts = np.bincount(at[train], minlength=len(one))
+    for s, own in _dealt(known[one] + known[two], shards):
+        gaps = np.diff(known[one[own]], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+        yield _row(PACKED, level=PAIRS, shard=s, batch=number, keys=gaps, successors=(known[two[own]] >> _HALF).astype(np.uint32), counts=_slim(counts[own]))
+
+
+def _pack(docs: DataFrame, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = count(TaskContext.get().partitionId() << 32)
         for whole in batches:
             for start in range(0, len(whole), 2000):
-                yield from pack(whole.slice(start, 2000), next(number))
-
-    def pack(batch: pa.RecordBatch, number: int) -> Iterator[pa.RecordBatch]:
-        texts = [_tokens(t.as_py()) for t in batch.column("text")]
-        sizes = np.array([len(t) for t in texts], np.int64)
-        doc = np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
-        word = np.concatenate(texts)
-        before = np.append(np.uint64(0), word[:-1])
-        before[np.cumsum(sizes) - sizes] = 0
-        low = word & np.uint64(0xFFFFFFFF)
-        # A context with more than a quarter of a shard's share is dealt out by successor; each piece has an equal share of its probability.
-        pieces = np.ceil(frequency.value[_class(before)] * shards * 4).astype(np.uint64)
-        context = (before + low % pieces * _MIX) * _MIX >> _HALF
-        train = batch.column("train").fill_null(False).to_numpy(zero_copy_only=False)
-        yield _row(PART, level=0, shard=number, batch=number, ids=batch.column("doc_id").fill_null(NO_ID).to_numpy(), sizes=sizes,
-                   split=np.bincount(doc, np.log10(pieces), len(texts)))
-        for level, key, place in ((1, word, word >> _HALF), (2, context << _HALF | low, context)):
-            shard = (place * np.uint64(2654435761) >> np.uint64(7)) % np.uint64(shards)
-            order = np.lexsort((key, shard))
-            ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-            for s in np.nonzero(np.diff(ends))[0].tolist():
-                own = order[ends[s]:ends[s + 1]]
-                gaps = np.diff(key[own], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-                held, at = np.unique(doc[own], return_inverse=True)
-                yield _row(PART, level=level, shard=s, batch=number, keys=gaps, docs=at.astype(np.uint16), held=held, train=train[held])
-
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text", "train").mapInArrow(run, PART)
-
+                yield from _pack_batch(whole.slice(start, 2000), next(number), shards)
 
-def _row(schema: str, **values: int | np.ndarray) -> pa.RecordBatch:
-    """One row of numbers and arrays; columns without a value are null."""
-    kinds = dict(column.split() for column in schema.split(", "))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([v.tobytes() if isinstance(v := values.get(name), np.ndarray) else v], pa.binary() if kind == "binary" else pa.int64())
-         for name, kind in kinds.items()], list(kinds))
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text", "train").mapInArrow(run, PACKED)
 
 
-def _score_shard(frequency):
+def _count_pairs(shards: int):
+    """Answer each batch with the counts of its pairs, and tell the shards of words how many successors a context has."""
     def run(rows: pa.Table) -> pa.Table:
-        level = rows["level"][0].as_py()
-        if not level:
-            return pa.Table.from_batches([_row(SCORED, level=0, batch=r["batch"], **{k: np.frombuffer(r[k], np.uint8) for k in ("ids", "sizes", "split")})
-                                          for r in rows.to_pylist()])
-        parts = []
-        for r in rows.select(["batch", "keys", "docs", "held", "train"]).to_pylist():
+        shard, parts = rows["shard"][0].as_py(), []
+        for r in rows.select(["batch", "keys", "successors", "counts"]).to_pylist():
             gaps = np.ascontiguousarray(np.frombuffer(r["keys"], np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-            parts.append((r["batch"], np.cumsum(gaps, dtype=np.uint64), np.frombuffer(r["docs"], np.uint16), r["held"], np.frombuffer(r["train"], bool)))
-        learned, counts = np.unique(np.concatenate([key[train[doc]] for _, key, doc, _, train in parts]), return_counts=True)
-        trie = TriePart(learned, counts, frequency.value).open() if level == 2 else None
-        out = [_row(SCORED, level=level, tokens=int(counts.sum()), kinds=len(learned))]
-        for batch, key, doc, held, _ in parts:
-            found = {"held": np.frombuffer(held, np.uint16)}
-            if trie:
-                found["logs"] = np.bincount(doc, trie.search(key))
-            else:
-                place = np.minimum(np.searchsorted(learned, key), max(len(learned) - 1, 0))
-                known = learned[place] == key if len(learned) else np.zeros(len(key), bool)
-                found["known"] = np.bincount(doc, known).astype(np.int32)
-                found["logs"] = np.bincount(doc, np.log10(np.where(known, counts[place] if len(learned) else 0, 0) + 0.1))
-            out.append(_row(SCORED, level=level, batch=batch, **found))
+            parts.append((r["batch"], np.cumsum(gaps, dtype=np.uint64), np.frombuffer(r["successors"], np.uint32), _wide(r["counts"], len(gaps))))
+        trie = TriePart(*(np.concatenate([part[k] for part in parts]) for k in (1, 2, 3))).open()
+        out = [_row(COUNTED, level=PAIRS, shard=shard, batch=batch, counts=_slim(trie.search(context, successor)))
+               for batch, context, successor, _ in parts]
+        kinds = np.diff(trie.starts)
+        out += [_row(COUNTED, level=KINDS, shard=s, keys=trie.context_keys[own], counts=_slim(kinds[own])) for s, own in _dealt(trie.context_keys, shards)]
         return pa.Table.from_batches(out)
 
     return run
 
 
-def _sum_batch(rows: pa.Table) -> pa.Table:
-    """Put the shards' sums for one batch of texts together, one row for each text."""
-    parts = rows.to_pylist()
-    about = next(r for r in parts if r["level"] == 0)
-    ids, sizes = np.frombuffer(about["ids"], np.int64), np.frombuffer(about["sizes"], np.int64)
-    known, logs = np.zeros(len(ids), np.int64), np.zeros((3, len(ids)))
-    logs[2] -= np.frombuffer(about["split"])
-    for r in parts:
-        if r["level"]:
-            held = np.frombuffer(r["held"], np.uint16)
-            logs[r["level"], held] += np.frombuffer(r["logs"])
-            if r["level"] == 1:
-                known[held] += np.frombuffer(r["known"], np.int32)
-    return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_tokens": sizes, "n_known": known, "ones": logs[1], "pairs": logs[2]})
+def _count_words(rows: pa.Table) -> pa.Table:
+    """Answer each batch with the counts of its words and of their successors; one more row has the totals."""
+    parts = [(r["level"], r["batch"], keys := np.frombuffer(r["keys"], np.uint64), _wide(r["counts"], len(keys))) for r in rows.to_pylist()]
+    known = np.unique(np.concatenate([keys for _, _, keys, _ in parts]))
+    sums = {WORDS: np.zeros(len(known), np.int64), KINDS: np.zeros(len(known), np.int64)}
+    for level, _, keys, counts in parts:
+        sums[level][np.searchsorted(known, keys)] += counts
+    real = sums[WORDS][known > 0]
+    out = [_row(COUNTED, level=WORDS, all_tokens=int(real.sum()), all_kinds=int((real > 0).sum()))]
+    for level, batch, keys, _ in parts:
+        if level == WORDS:
+            at = np.searchsorted(known, keys)
+            out.append(_row(COUNTED, level=WORDS, shard=rows["shard"][0].as_py(), batch=batch, counts=_slim(sums[WORDS][at]), kinds=_slim(sums[KINDS][at])))
+    return pa.Table.from_batches(out)
+
+
+def _score_batch(shards: int, all_tokens: int, all_kinds: int):
+    """Put the shards' counts for one batch of texts together and score each text."""
+    def run(rows: pa.Table) -> pa.Table:
+        parts = rows.to_pylist()
+        about = next(r for r in parts if r["level"] == TEXTS)
+        ids, sizes, known = (np.frombuffer(about[name], kind) for name, kind in (("ids", np.int64), ("sizes", np.int64), ("keys", np.uint64)))
+        tokens = _wide(about["tokens"], sizes.sum())
+        one, two, at = _pairs(known, tokens, sizes)
+        places = {WORDS: dict(_dealt(known, shards)), PAIRS: dict(_dealt(known[one] + known[two], shards))}
+        counts, kinds = {WORDS: np.zeros(len(known), np.int64), PAIRS: np.zeros(len(one), np.int64)}, np.zeros(len(known), np.int64)
+        for r in parts:
+            if r["level"] != TEXTS:
+                own = places[r["level"]][r["shard"]]
+                counts[r["level"]][own] = _wide(r["counts"], len(own))
+                if r["level"] == WORDS:
+                    kinds[own] = _wide(r["kinds"], len(own))
+        alone = (counts[WORDS] + UNSEEN) / (all_tokens + UNSEEN * (all_kinds + 1))
+        total = np.maximum(counts[WORDS][one], 1)
+        rest = np.where(counts[WORDS][one] > 0, DISCOUNT * kinds[one] / total, 1)
+        after = np.maximum(counts[PAIRS] - DISCOUNT, 0) / total + rest * alone[two]
+        doc = np.repeat(np.arange(len(ids)), sizes)
+        return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_tokens": sizes, "n_known": np.bincount(doc, counts[WORDS][tokens] > 0).astype(np.int64),
+                         "base_score": np.bincount(doc, np.log10(alone)[tokens]), "pairs": np.bincount(doc, np.log10(after)[at])})
+
+    return run
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of ``doc_id, text, train`` rows, learned from those with ``train``."""
-    spark = docs.sparkSession
-    frequency = spark.sparkContext.broadcast(word_classes(docs))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = _pack(docs, frequency, size // SHARD_BYTES + 1)
-    scored = stored(packed.groupBy("level", "shard").applyInArrow(_score_shard(frequency), SCORED))
-    all_words = scored.where("batch is null and level = 1").agg(F.sum("tokens"), F.sum("kinds")).first()
-    tokens, kinds = all_words[0] or 0, all_words[1] or 0
-    base = F.col("ones") - F.col("n_tokens") * float(np.log10(tokens + 0.1 * (kinds + 1)))
+    shards = size // SHARD_BYTES + 1
+    packed = stored(_pack(docs, shards))
+    pairs = stored(packed.where(F.col("level") == PAIRS).groupBy("shard").applyInArrow(_count_pairs(shards), COUNTED))
+    sent = ["level", "shard", "batch", "keys", "counts"]
+    single = stored(packed.where(F.col("level") == WORDS).select(sent).unionAll(pairs.where(F.col("level") == KINDS).select(sent))
+                    .groupBy("shard").applyInArrow(_count_words, COUNTED))
+    tokens, kinds = (n or 0 for n in single.agg(F.sum("all_tokens"), F.sum("all_kinds")).first())
+    answers = pairs.where(F.col("level") == PAIRS).unionAll(single.where("batch is not null")).select("level", "shard", "batch", "counts", "kinds")
     best = F.greatest("base_score", "pairs")
-    return (scored.where("batch is not null").drop("tokens", "kinds").groupBy("batch")
-            .applyInArrow(_sum_batch, "doc_id long, n_tokens long, n_known long, ones double, pairs double")
-            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "pairs")
+    return (packed.where(F.col("level") == TEXTS).select("level", "batch", "ids", "sizes", "keys", "tokens")
+            .unionByName(answers, allowMissingColumns=True).groupBy("batch")
+            .applyInArrow(_score_batch(shards, tokens, kinds), "doc_id long, n_tokens long, n_known long, base_score double, pairs double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "pairs")
             .withColumn("score", best + F.log10((F.pow(F.lit(10.0), F.col("base_score") - best) + F.pow(F.lit(10.0), F.col("pairs") - best)) / 2))
             .drop("pairs"))
 

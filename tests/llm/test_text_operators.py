@@ -1,8 +1,11 @@
 """The text operators against brute force, exact round trips and the tokenizer library, on small made-up rows."""
 
+import math
 import os
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -160,3 +163,34 @@ def test_repeated_rows_and_missing_ids_are_scored_one_by_one(spark):
     found = sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["train_tokens"]) for r in ngram_lm.score_documents(rows).collect())
     assert found == [(0, 2, 2, 6), (1, 3, 3, 6), (1, 3, 3, 6)]
     assert ngram_lm.score_documents(rows.limit(0)).count() == 0
+
+
+def test_scores_equal_brute_force_for_any_number_of_shards(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(["of the" if n % 3 else f"of w{n}" for n in rng.integers(0, 90, 20)]) for _ in range(40)]
+    split = [[*text.split(), "\n"] for text in texts]
+    train = [k % 4 > 0 for k in range(40)]
+    ones = Counter(w for ws, t in zip(split, train, strict=True) if t for w in ws)
+    twos = Counter(p for ws, t in zip(split, train, strict=True) if t for p in zip(["", *ws], ws, strict=False))
+    total, kinds = Counter(), Counter(one for one, _ in twos)
+    for (one, _), n in twos.items():
+        total[one] += n
+
+    def score(ws):
+        alone = [(ones[w] + 0.1) / (ones.total() + 0.1 * (len(ones) + 1)) for w in ws]
+        after = [max(twos[v, w] - 0.75, 0) / total[v] + 0.75 * kinds[v] / total[v] * p if total[v] else p
+                 for v, w, p in zip(["", *ws], ws, alone, strict=False)]
+        return math.log10((math.prod(alone) + math.prod(after)) / 2)
+
+    rows = spark.createDataFrame(list(zip(range(40), texts, train, strict=True)), "doc_id long, text string, train boolean")
+    for size in (1 << 20, 200):
+        monkeypatch.setattr(ngram_lm, "SHARD_BYTES", size)
+        found = {r["doc_id"]: r["score"] for r in ngram_lm.score_documents(rows).collect()}
+        assert [found[k] for k in range(40)] == pytest.approx([score(ws) for ws in split])
+
+
+def test_a_batch_sends_a_frequent_word_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["the " * 1000, "the the"], "train": [True, True]})
+    rows = [r for part in ngram_lm._pack_batch(batch, 0, 1) for r in part.to_pylist() if r["level"] == ngram_lm.WORDS]
+    assert len(rows) == 1 and len(rows[0]["keys"]) == 3 * 8
+    assert sorted(np.frombuffer(rows[0]["counts"], np.uint16).tolist()) == [2, 2, 1002]
