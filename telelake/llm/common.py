@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import string
-import uuid
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telelake.session import checkpoint_dir
+from telelake.session import stored as stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -19,18 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    It cuts the lineage, so a lost executor costs a read and not a recomputation, and later joins
-    deal the rows out anew, which lets adaptive execution split a hot key.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else; texts of ASCII characters alone take the fast way."""
     plain = F.octet_length(text) == F.char_length(text)
