@@ -33,6 +33,7 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 LISTED = 2000
 SHARD_WORDS = 1 << 22
+BLOCK = 1 << 19
 BREAK = "."
 
 
@@ -77,24 +78,28 @@ class FmIndex:
     """Words before the suffixes of a text, the suffixes sorted by their first two words; word 0 is a break."""
 
     def __init__(self, ids: np.ndarray, kinds: int):
-        self.order = np.argsort(ids * kinds + np.append(ids[1:], 0))
-        self.before = ids[self.order - 1]
-        self.firsts = np.concatenate([[0], np.cumsum(np.bincount(ids, minlength=kinds))])
-        places = np.argsort(self.before, kind="stable")
-        self.ranks, self.size, self.kinds = self.before[places] * (len(ids) + 1) + places, len(ids) + 1, kinds
+        self.before = ids[np.argsort(ids * kinds + np.append(ids[1:], 0)) - 1].astype(np.int32)
+        self.firsts, self.kinds = np.concatenate([[0], np.cumsum(np.bincount(ids, minlength=kinds))]), kinds
 
-    def extensions(self, low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def extensions(self, low: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
         """For each interval the words before it: interval number, word, count, and how many smaller ones there are."""
-        owner = np.repeat(np.arange(len(low)), count)
-        places = np.arange(len(owner)) + np.repeat(low - np.cumsum(count) + count, count)
-        pairs, counts = np.unique(owner * self.kinds + self.before[places], return_counts=True)
+        ends = np.cumsum(count)
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, count.sum(), BLOCK), side="right"))
+        blocks = zip(cuts, [*cuts[1:], len(low)], strict=True)
+        found = [self._extensions(np.arange(start, end), low[start:end], count[start:end]) for start, end in blocks]
+        return [np.concatenate(column) for column in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
+
+    def _extensions(self, numbers: np.ndarray, low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+        starts = np.cumsum(count) - count
+        places = np.arange(count.sum()) + np.repeat(low - starts, count)
+        pairs, counts = np.unique(np.repeat(np.arange(len(low)) * self.kinds, count) + self.before[places], return_counts=True)
         owner, word = np.divmod(pairs, self.kinds)
-        smaller = np.cumsum(counts) - counts
-        return owner, word, counts, smaller - (np.cumsum(count) - count)[owner]
+        return numbers[owner], word, counts, np.cumsum(counts) - counts - starts[owner]
 
     def extend(self, low: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Where the interval starts after ``word`` is put before it."""
-        return np.searchsorted(self.ranks, word * self.size + low)
+        places, size = np.argsort(self.before, kind="stable"), len(self.before) + 1
+        return np.searchsorted(self.before[places].astype(np.int64) * size + places, word * size + low)
 
 
 def shard_phrases(ids: np.ndarray) -> tuple[np.ndarray, ...]:
