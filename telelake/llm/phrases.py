@@ -135,32 +135,29 @@ def shard_phrases(ids: np.ndarray) -> tuple[np.ndarray, ...]:
 PAIRS = "first long, second long, n long, after array<long>, before array<long>"
 
 
-def pair_counts(shards: DataFrame) -> DataFrame:
+def pair_counts(shards: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of every shard; ``after`` and ``before`` hold a neighbour's number in the upper and its count in the lower half.
 
-    ``known`` lists the shard's words that take part: position in the shard's list, and number over all shards.
+    ``known`` has the words that take part: ``shard``, their position ``at`` in its list, and their number over all shards.
     """
     def lists(pair: np.ndarray, values: np.ndarray, size: int) -> pa.Array:
         ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=size))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                known = batch["known"][k].values
-                at, number = (known.field(name).to_numpy() for name in ("at", "number"))
-                order = np.argsort(number)
-                names = np.append(0, number[order])
-                ids = np.zeros(batch["kinds"][k].as_py(), np.int64)
-                ids[at[order]] = np.arange(1, len(names))
-                ids = np.append(ids[np.frombuffer(batch["ids"][k].as_buffer(), np.int32)], 0)
-                first, second, n, *near = shard_phrases(ids)
-                after, before = (lists(pair, names[word] << 32 | times, len(n)) for pair, word, times in (near[:3], near[3:]))
-                whole = pa.RecordBatch.from_arrays([pa.array(names[first]), pa.array(names[second]), pa.array(n), after, before],
-                                                   ["first", "second", "n", "after", "before"])
-                yield from (whole.slice(start, 1 << 16) for start in range(0, len(n), 1 << 16))
-
-    return shards.mapInArrow(run, PAIRS)
+    def run(shard: pa.Table, known: pa.Table) -> pa.Table:
+        at, number = (known[name].to_numpy() for name in ("at", "number"))
+        order = np.argsort(number)
+        names = np.append(0, number[order])
+        ids = np.zeros(shard["kinds"][0].as_py(), np.int64)
+        ids[at[order]] = np.arange(1, len(names))
+        ids = np.append(ids[np.frombuffer(shard["ids"][0].as_buffer(), np.int32)], 0)
+        first, second, n, *near = shard_phrases(ids)
+        after, before = (lists(pair, names[word] << 32 | times, len(n)) for pair, word, times in (near[:3], near[3:]))
+        whole = pa.RecordBatch.from_arrays([pa.array(names[first]), pa.array(names[second]), pa.array(n), after, before],
+                                           ["first", "second", "n", "after", "before"])
+        return pa.Table.from_batches([whole.slice(start, 1 << 16) for start in range(0, len(n), 1 << 16)], whole.schema)
+
+    return shards.select("shard", F.size("words").alias("kinds"), "ids").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(run, PAIRS)
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -173,9 +170,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shard_words: int =
     total = summed.groupBy("lang").agg(F.sum("n").alias("total"))
     words = stored(running(frequent, [], [F.desc("n"), "lang", "word"], sums={"number": F.lit(1)}).join(total, "lang"))
 
-    known = (listed.join(words.select("lang", F.col("word").alias("words"), "number"), ["lang", "words"])
-             .groupBy("shard").agg(F.collect_list(F.struct("at", "number")).alias("known")))
-    found = pair_counts(shards.select("shard", F.size("words").alias("kinds"), "ids").join(known, "shard").select("kinds", "ids", "known"))
+    known = listed.join(words.select("lang", F.col("word").alias("words"), "number"), ["lang", "words"]).select("shard", "at", "number")
+    found = pair_counts(shards, known)
     everywhere = Window.partitionBy("first", "second")
     kept = stored(found.withColumn("total", F.sum("n").over(everywhere)).where(F.col("total") >= least))
     pairs = stored(kept.groupBy("first", "second").agg(F.sum("n").alias("n")))
