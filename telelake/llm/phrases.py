@@ -17,6 +17,7 @@ and repeated texts count as they are, other columns are ignored, and an empty ta
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +86,7 @@ class FmIndex:
         """For each interval the words before it: interval number, word, count, and how many smaller ones there are."""
         ends = np.cumsum(count)
         cuts = np.unique(np.searchsorted(ends, np.arange(0, count.sum(), BLOCK), side="right"))
-        blocks = zip(cuts, [*cuts[1:], len(low)], strict=True)
-        found = [self._extensions(np.arange(start, end), low[start:end], count[start:end]) for start, end in blocks]
+        found = [self._extensions(np.arange(start, end), low[start:end], count[start:end]) for start, end in pairwise([*cuts, len(low)])]
         return [np.concatenate(column) for column in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
 
     def _extensions(self, numbers: np.ndarray, low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -138,7 +138,7 @@ PAIRS = "first long, second long, n long, after array<long>, before array<long>"
 def pair_counts(shards: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of every shard; ``after`` and ``before`` hold a neighbour's number in the upper and its count in the lower half.
 
-    ``known`` has the words that take part: ``shard``, their position ``at`` in its list, and their number over all shards.
+    ``known`` has the words that take part: ``of_shard``, their position ``at`` in its list, and their number over all shards.
     """
     def lists(pair: np.ndarray, values: np.ndarray, size: int) -> pa.Array:
         ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=size))])
@@ -157,7 +157,7 @@ def pair_counts(shards: DataFrame, known: DataFrame) -> DataFrame:
                                            ["first", "second", "n", "after", "before"])
         return pa.Table.from_batches([whole.slice(start, 1 << 16) for start in range(0, len(n), 1 << 16)], whole.schema)
 
-    return shards.select("shard", F.size("words").alias("kinds"), "ids").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(run, PAIRS)
+    return shards.select("shard", F.size("words").alias("kinds"), "ids").groupBy("shard").cogroup(known.groupBy("of_shard")).applyInArrow(run, PAIRS)
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -170,7 +170,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shard_words: int =
     total = summed.groupBy("lang").agg(F.sum("n").alias("total"))
     words = stored(running(frequent, [], [F.desc("n"), "lang", "word"], sums={"number": F.lit(1)}).join(total, "lang"))
 
-    known = listed.join(words.select("lang", F.col("word").alias("words"), "number"), ["lang", "words"]).select("shard", "at", "number")
+    known = listed.join(words.select("lang", F.col("word").alias("words"), "number"), ["lang", "words"]).select(
+        F.col("shard").alias("of_shard"), "at", "number")
     found = pair_counts(shards, known)
     everywhere = Window.partitionBy("first", "second")
     kept = stored(found.withColumn("total", F.sum("n").over(everywhere)).where(F.col("total") >= least))
