@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from telelake.streaming import ingest as S
+from telelake.streaming import lines, network
 
 
 def stream_validate_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -48,11 +49,11 @@ def stream_unexpected_child(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_network_activity(spark: SparkSession, root: str) -> DataFrame:
-    """The network activity table built continuously as flows land."""
+    """The network activity table built continuously, as flows and the records that explain them land."""
     folder = S.job_folder(spark, "network-activity")
     out = os.path.join(folder, "out")
-    S.network_activity_stream(spark, root, out, os.path.join(folder, "checkpoint"))
-    return spark.read.parquet(out)
+    network.network_activity_stream(spark, root, out, os.path.join(folder, "checkpoint"))
+    return network.current_activity(spark, out)
 
 
 def scope_process_tree_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +71,24 @@ def scope_file_events_stream(spark: SparkSession, root: str) -> DataFrame:
     S.scope_stream(spark, root, out, os.path.join(folder, "checkpoint"), with_files=True)
     return spark.read.parquet(out).select("host_id", "file_path", "line_no", "pid", "activity_name", "path",
                                           "seconds")
+
+
+AUDIT_COLUMNS = "stream string, host_id string, file_path string, line_no bigint, line string"
+RUNTIME_COLUMNS = ("host_id string, file_path string, line_no bigint, source string, time_us bigint, hostname string, unit string, "
+                   "identifier string, priority bigint, message string")
+
+
+def route_audit_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Coding-agent audit lines as they land, each in the partition of every stream it belongs to."""
+    folder = S.job_folder(spark, "audit-routes")
+    out = os.path.join(folder, "out")
+    lines.route_audit_stream(spark, root, out, os.path.join(folder, "checkpoint"))
+    return spark.read.schema(AUDIT_COLUMNS).parquet(out).select("stream", *S.KEY, "line")
+
+
+def merge_runtime_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Journal entries of the sensors with session and cron lines, merged as they land."""
+    folder = S.job_folder(spark, "runtime-logs")
+    out = os.path.join(folder, "out")
+    lines.runtime_stream(spark, root, out, os.path.join(folder, "checkpoint"))
+    return spark.read.schema(RUNTIME_COLUMNS).parquet(out)

@@ -239,28 +239,6 @@ def unexpected_child_stream(spark: SparkSession, root: str, out: str, checkpoint
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-# --- network activity ----------------------------------------------------------------------
-
-def network_activity_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> None:
-    """Enrich flows as they land and append them to the network activity table (by date).
-
-    Each micro-batch's new flows are named from the DNS, TLS and HTTP logs and
-    attributed to processes from the socket and launch logs as landed at that
-    moment (stream-to-table joins), then appended under their event date.
-    """
-    from telelake.plans import inputs as I
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flows = _unseen(spark, O.flow_metrics(batch), out, KEY)
-        named = I.flows_with_hostnames(spark, root, flows)
-        rows = C.conn_actor(named, I.actor_connects(spark, root)).select(*I.NETWORK_COLUMNS)
-        rows.write.mode("append").partitionBy("date").parquet(out)
-
-    stream = landed_stream(spark, root, "zeek_conn", max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
-
-
 # --- agent-tree scoping ----------------------------------------------------------------------
 
 def scope_stream(spark: SparkSession, root: str, out: str, checkpoint: str, with_files: bool = False,
