@@ -105,6 +105,16 @@ def agent_tree(launches: DataFrame, lineage: DataFrame, lists) -> DataFrame:
     return df.withColumn("in_agent_tree", F.coalesce(self_marked | anc_marked, F.lit(False)))
 
 
+def tree_roots(launches: DataFrame, lineage: DataFrame, lists) -> DataFrame:
+    """Launches of the agent tree with ``root_file, root_line`` of the farthest marked entry among them and their ancestors."""
+    values = rule_values(lists) if isinstance(lists, DataFrame) else lists
+    markers, prefixes = rule_array(values, AGENT_MARKER), rule_array(values, WATCHED_CWD_PREFIX)
+    marked = F.filter("lineage", lambda a: F.coalesce(_marked(a["name"], a["binary"], a["cwd"], None, markers, prefixes), F.lit(False)))
+    root = F.coalesce(F.try_element_at(marked, F.lit(-1)).getField("file_path"), F.col("file_path"))
+    line = F.coalesce(F.try_element_at(marked, F.lit(-1)).getField("line_no"), F.col("line_no"))
+    return agent_tree(launches, lineage, values).where("in_agent_tree").withColumns({"root_file": root, "root_line": line})
+
+
 def unexpected_child_findings(tree: DataFrame, lists) -> DataFrame:
     """Launches inside the agent tree whose program is not on the child allowlist."""
     allow = rule_array(lists, CHILD_ALLOWLIST)
@@ -141,7 +151,7 @@ def sensitive_read_findings(events: DataFrame, lists) -> DataFrame:
                      F.lit(SENSITIVE_READ_RULE).alias("rule_uid"),
                      F.lit(SEVERITY_MEDIUM).cast("bigint").alias("severity_id"),
                      "pid", "ppid", "uid", "binary", "path", "open_flags", "operations", "process_label",
-                     "name", "cmd_line", "lineage_pids")
+                     "name", "cmd_line", "lineage_pids", "seconds")
 
 
 # --- DNS coverage drift -----------------------------------------------------------

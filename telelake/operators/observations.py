@@ -284,13 +284,14 @@ def dns_answer_intervals(dns: DataFrame) -> DataFrame:
 
 EXIT_SPEC = {
     "pid": ("long", PID),
+    "exit_code": ("long", ["exit_code"]),
     "raw": ("seconds", "TIME"),
 }
 
 
 def exit_records(exit_lines: DataFrame, boots: DataFrame) -> DataFrame:
-    """Process exits with a pid and a valid event time: ``host_id, file_path, line_no, pid, seconds``."""
+    """Process exits with a pid and a valid event time: ``host_id, file_path, line_no, pid, seconds, exit_code``."""
     df = J.read_fields(parsed(exit_lines), "line", EXIT_SPEC, keep=LINE_KEY)
     df = df.filter(F.col("pid").isNotNull()).dropDuplicates(LINE_KEY)
     return (_with_event_time(df, boots).filter(F.col("seconds").isNotNull())
-            .select(*LINE_KEY, "pid", "seconds"))
+            .select(*LINE_KEY, "pid", "seconds", "exit_code"))

@@ -279,9 +279,14 @@ def _sensitive_backfilled(spark: SparkSession, root: str) -> DataFrame:
     return C.file_process_backfill(events, names)
 
 
+def sensitive_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of sensitive files by programs outside the reader allowlist, with all that is known of them."""
+    return D.sensitive_read_findings(_sensitive_backfilled(spark, root), I.rule_lists(spark, root))
+
+
 def sensitive_read_findings(spark: SparkSession, root: str) -> DataFrame:
     """Reads of sensitive files by programs outside the reader allowlist."""
-    return D.sensitive_read_findings(_sensitive_backfilled(spark, root), I.rule_lists(spark, root)).select(
+    return sensitive_reads(spark, root).select(
         *KEY, "time", "rule_uid", "severity_id", "pid", "ppid", "uid", "binary", "path", "open_flags",
         "operations", "process_label")
 
@@ -332,7 +337,7 @@ def finding_rows(spark: SparkSession, root: str) -> DataFrame:
     child = (D.unexpected_child_findings(tree, lists).withColumn("lineage", _ancestors())
              .withColumnsRenamed(source).drop("lineage_pids", "cmd_line"))
     reads = (D.sensitive_read_findings(_sensitive_backfilled(spark, root), lists)
-             .withColumnsRenamed(source | {"operations": "open_ops"}).drop("name", "cmd_line", "lineage_pids"))
+             .withColumnsRenamed(source | {"operations": "open_ops"}).drop("name", "cmd_line", "lineage_pids", "seconds"))
     found = (child.unionByName(reads, allowMissingColumns=True).unionByName(drift, allowMissingColumns=True)
              .filter(F.col("time").isNotNull()).withColumn("date", T.utc_date(F.col("time"))))
     return found.select(*GOLD_COLUMNS, *[F.col(c).cast(kind).alias(c) for c, kind in EVIDENCE.items()])
