@@ -7,7 +7,7 @@ only on one host.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -79,19 +79,26 @@ def conn_dns_hostname(flows: DataFrame, intervals: DataFrame, bucket_seconds: fl
 
 # --- TLS / HTTP attachment and hostname resolution ---------------------------
 
+TLS_DETAILS = ["server_name", "version", "cipher", "curve", "resumed"]
+HTTP_DETAILS = ["host", "method", "uri", "status_code", "status_msg", "user_agent", "request_body_len", "response_body_len"]
+
+
 def attach_tls_http(flows: DataFrame, tls_latest: DataFrame, http_latest: DataFrame) -> DataFrame:
     """Attach the latest TLS and HTTP rows of the flow's trimmed uid (no time bound)."""
+    def known(details: str, fields: list[str]) -> Column:
+        """The attached record holds more than its uid and time."""
+        return F.coalesce(*[F.col(f"{details}.{name}").cast("string") for name in fields]).isNotNull()
+
     tls = tls_latest.select(F.col("host_id").alias("t_host"), F.col("uid").alias("t_uid"),
                             F.col("server_name").alias("tls_server_name"),
-                            F.struct("server_name", "version", "cipher", "curve", "resumed").alias("zeek_ssl"))
+                            F.struct(*TLS_DETAILS).alias("zeek_ssl"))
     http = http_latest.select(F.col("host_id").alias("h_host"), F.col("uid").alias("h_uid"),
                               F.col("host").alias("http_host"),
-                              F.struct("host", "method", "uri", "status_code", "status_msg", "user_agent",
-                                       "request_body_len", "response_body_len").alias("zeek_http"))
+                              F.struct(*HTTP_DETAILS).alias("zeek_http"))
     out = flows.join(tls, (flows["host_id"] == tls["t_host"]) & (flows["uid_key"] == tls["t_uid"]), "left")
     out = out.join(http, (out["host_id"] == http["h_host"]) & (out["uid_key"] == http["h_uid"]), "left")
-    return (out.withColumn("has_tls", F.col("t_uid").isNotNull())
-            .withColumn("has_http", F.col("h_uid").isNotNull())
+    return (out.withColumn("has_tls", known("zeek_ssl", TLS_DETAILS))
+            .withColumn("has_http", known("zeek_http", HTTP_DETAILS))
             .drop("t_host", "t_uid", "h_host", "h_uid"))
 
 
@@ -284,11 +291,10 @@ def file_process_backfill(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fill missing process details of file events from the final catalog of the same host and pid.
 
     The event's own ppid, uid, comm (kept whole as ``name``), binary and argv
-    win; lineage always comes from the catalog, even from a later launch.
+    win; lineage always comes from the catalog, even from a later launch. An event without a pid keeps what it has.
     """
     c = _catalog_side(catalog)
-    df = files.filter(F.col("pid").isNotNull())
-    df = df.join(c, (df["host_id"] == c["c_host"]) & (df["pid"] == c["c_pid"]), "left")
+    df = files.join(c, (files["host_id"] == c["c_host"]) & (files["pid"] == c["c_pid"]), "left")
     argv = F.when(F.size("argv") > 0, F.col("argv")).otherwise(F.coalesce("c_argv", F.col("argv")))
     return (df.withColumn("ppid", F.coalesce("ppid", "c_ppid"))
             .withColumn("uid", F.coalesce("uid", "c_uid"))

@@ -79,6 +79,7 @@ FLOW_SPEC = {
     "dst_ip": ("raw", "id.resp_h"),
     "dst_port": ("long", "id.resp_p"),
     "proto": ("raw", "proto"),
+    "protocol_num": ("long", ["ip_proto"]),
 }
 
 

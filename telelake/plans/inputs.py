@@ -109,7 +109,7 @@ def network_table(spark: SparkSession, root: str) -> DataFrame:
 
 def backfilled_files(spark: SparkSession, root: str, catalog_df: DataFrame | None = None) -> DataFrame:
     cat = catalog_df if catalog_df is not None else catalog(spark, root)
-    return C.file_process_backfill(files(spark, root), cat)
+    return C.file_process_backfill(files(spark, root).where("pid is not null"), cat)
 
 
 def first_seen(spark: SparkSession, root: str) -> DataFrame:

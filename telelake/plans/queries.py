@@ -82,7 +82,7 @@ def canonical_ips(spark: SparkSession, root: str) -> DataFrame:
     a = (dns.select(F.explode(answers).alias("x"))
          .select(J.raw_text(F.col("x")).alias("address")))
     net = O.parsed(L.read_lines(spark, root, "ebpf_net"))
-    b = net.select(J.read_text(F.col("v"), O.NET_DST_IP).alias("address"))
+    b = net.select(J.raw_text(J.pick(F.col("v"), O.NET_DST_IP)).alias("address"))
     texts = a.unionByName(b).filter(F.col("address").isNotNull()).distinct()
     canonical = NET.canonical_ip(F.col("address"))
     return texts.select("address", canonical.alias("canonical"),
@@ -140,8 +140,12 @@ def conn_actor_coverage_by_tolerance(spark: SparkSession, root: str,
 
 
 def process_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """Ancestors of each launch, nearest first, as of the launch."""
-    return I.lineage(spark, root).select(*KEY, "lineage_pids", "lineage_names", "depth")
+    """Ancestors of each launch, nearest first, as of the launch; none for a launch without a valid time."""
+    launches = I.launches(spark, root)
+    walked = I.lineage(spark, root, launches).select(*KEY, "lineage_pids", "lineage_names", "depth")
+    untimed = launches.where("seconds is null").select(
+        *KEY, F.array().cast("array<bigint>"), F.array().cast("array<string>"), F.lit(0).cast("bigint"))
+    return walked.unionAll(untimed)
 
 
 CATALOG = "state/process_catalog"

@@ -38,34 +38,40 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a line table with its four columns."""
-    return read_table(spark, root, name).select("host_id", "file_path", "line_no", "line")
+    """Read a line table by its fixed schema."""
+    apply_job_settings(spark)
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(root, name))
 
 
-def _single_value(line: Column) -> Column:
-    """The text holds one JSON value and nothing after it (the parser ignores trailing text)."""
-    return ((F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))), F.lit(0)) == 1)
-            & (F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))), F.lit(0)) == 2))
+# Put after a line before parsing: whatever follows the line's first value stands between the two.
+END_MARK = "end of the landed line"
 
 
 def _starts_object(line: Column) -> Column:
     return F.coalesce(F.ltrim(line, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
 
 
+def _marked(line: Column) -> Column:
+    """The line's JSON values and the end mark as one array; NULL for text that starts no object or isn't JSON."""
+    return F.when(_starts_object(line), F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]'))))
+
+
+def _is_single(values: Column) -> Column:
+    """The mark comes right after the first value (the parser ignores text after the closing bracket)."""
+    return (F.coalesce(F.try_variant_get(values, "$[1]", "string") == END_MARK, F.lit(False))
+            & F.try_variant_get(values, "$[2]", "variant").isNull())
+
+
 def one_json_object(line: Column) -> Column:
     """True when the line is exactly one JSON object (no trailing text, NaN rejected)."""
-    return _starts_object(line) & F.try_parse_json(line).isNotNull() & _single_value(line)
+    return _is_single(_marked(line))
 
 
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add ``v`` (the parsed VARIANT, NULL unless the line is one JSON object) and ``is_object``.
-
-    The line is parsed once; the cheap text checks run before the parse.
-    """
-    cols = [c for c in lines.columns]
-    staged = lines.select(*cols, F.when(_starts_object(F.col("line")), F.try_parse_json(F.col("line"))).alias("_v"))
-    ok = F.col("_v").isNotNull() & _single_value(F.col("line"))
-    return staged.select(*cols, ok.alias("is_object"), F.when(ok, F.col("_v")).alias("v"))
+    """Add ``v`` (the parsed VARIANT, NULL unless the line is one JSON object) and ``is_object``; one parse per line."""
+    staged = lines.select("*", _marked(F.col("line")).alias("_values"))
+    return staged.select(*lines.columns, _is_single(F.col("_values")).alias("is_object"), F.when(
+        _is_single(F.col("_values")), F.try_variant_get("_values", "$[0]", "variant")).alias("v"))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:

@@ -88,3 +88,36 @@ def test_the_catalog_takes_up_later_launches(spark, busy, tmp_path):
     finally:
         spark.conf.unset(tables.LAKE_ROOT_SETTING)
     assert found == {10: "/bin/codeagent", 11: "/bin/git", 12: "/bin/vi"}
+
+
+def test_odd_records_keep_their_rows(spark, tmp_path):
+    """Made-up records: a read without a pid, an address with spaces, bare TLS and HTTP records, a launch without a time."""
+    flow = {"ts": START, "id.orig_h": "10.0.0.1", "id.resp_h": "10.0.0.2"}
+    root = landing(spark, tmp_path / "landed", {
+        "zeek_conn": [flow | {"uid": "A", "ip_proto": 6}, flow | {"uid": "B"}, "{torn", flow | {"ts": "soon"}],
+        "zeek_ssl": [{"ts": START, "uid": "A"}, {"ts": START, "uid": "B", "version": "TLSv13"}],
+        "zeek_http": [{"ts": START, "uid": "A", "status_code": 200}, {"ts": START, "uid": "B"}],
+        "ebpf_file": [{"time": START, "path": "/home/u/.ssh/key", "flags": "O_RDONLY", "comm": "thief"}],
+        "ebpf_net": [{"time": START, "pid": 1, "dst_ip": " 2001:DB8::1 ", "dst_port": 1}],
+        "ebpf_exec": [{"pid": 7, "binary": "/bin/odd"}, {"time": START, "pid": 8, "binary": "/bin/ok"}]})
+    assert [(r["process_label"], r["pid"]) for r in queries.sensitive_read_findings(spark, root).collect()] == [("thief", None)]
+    assert [tuple(r) for r in queries.canonical_ips(spark, root).collect()] == [(" 2001:DB8::1 ", "2001:db8::1", 6)]
+    assert sorted((r["line_no"], r["depth"]) for r in queries.process_lineage(spark, root).collect()) == [(1, 0), (2, 0)]
+    named = {r["line_no"]: (r["has_tls"], r["has_http"]) for r in queries.conn_hostnames(spark, root).collect()}
+    assert named == {1: (False, True), 2: (True, False)}
+
+    details = {r["line_no"]: r for r in lake.network_event_details(spark, root).collect()}
+    assert [details[n][c] for n in (1, 2) for c in ("protocol_num", "tls_version", "http_status_code")] == [6, None, 200, None, "TLSv13", None]
+    spark.conf.set(tables.LAKE_ROOT_SETTING, str(tmp_path / "lake"))
+    try:
+        assert lake.silver_network_activity(spark, root).count() == 2
+        rejected = tables.scan_table(spark, str(tmp_path / "lake"), bronze.QUARANTINE).collect()
+    finally:
+        spark.conf.unset(tables.LAKE_ROOT_SETTING)
+    assert sorted((r["log"], r["line_no"]) for r in rejected) == [("ebpf_exec", 1), ("zeek_conn", 3), ("zeek_conn", 4)]
+
+
+def test_findings_are_numbered_oldest_first(spark, busy):
+    found = lake.gold_list_latest(spark, busy).orderBy("n").collect()
+    assert [r["n"] for r in found] == list(range(1, 4))
+    assert [r["time"] for r in found] == sorted(r["time"] for r in found)
