@@ -39,7 +39,7 @@ def parsed(lines: DataFrame) -> DataFrame:
     return with_record(lines).filter("is_object")
 
 
-def _with_event_time(df: DataFrame, boots: DataFrame) -> DataFrame:
+def with_event_time(df: DataFrame, boots: DataFrame) -> DataFrame:
     """Add ``seconds`` (rebased), ``rebased``, ``time`` and ``date`` from ``raw``.
 
     ``boots`` is the host inventory's boot times, one row per host. No
@@ -59,7 +59,7 @@ def event_times(lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Event time of every eBPF record: key, seconds, rebase flag, ms and UTC date."""
     df = J.read_fields(parsed(lines), "line", {"time_key": ("time_key", "TIME"), "raw": ("seconds", "TIME")},
                        keep=LINE_KEY)
-    return _with_event_time(df.dropDuplicates(LINE_KEY), boots).select(
+    return with_event_time(df.dropDuplicates(LINE_KEY), boots).select(
         *LINE_KEY, "time_key", "seconds", "rebased", "time", "date")
 
 
@@ -179,7 +179,7 @@ def process_descriptions(exec_lines: DataFrame, boots: DataFrame | None = None)
             .withColumn("cmd_line", N.command_line(F.col("argv"))))
     if boots is None:
         return df.drop("raw")
-    return _with_event_time(df, boots)
+    return with_event_time(df, boots)
 
 
 PROCESS_DESCRIPTION_COLUMNS = ["host_id", "file_path", "line_no", "pid", "ppid", "uid", "binary", "argv",
@@ -218,7 +218,7 @@ def file_operations(file_lines: DataFrame, boots: DataFrame | None = None) -> Da
           .drop("operation", "flags", "read", "write", "create", "truncate", "argv_v"))
     if boots is None:
         return df.drop("raw")
-    return _with_event_time(df, boots)
+    return with_event_time(df, boots)
 
 
 FILE_OPERATION_COLUMNS = ["host_id", "file_path", "line_no", "activity_name", "path", "target_path",
@@ -240,7 +240,7 @@ def connect_observations(net_lines: DataFrame, boots: DataFrame) -> DataFrame:
     df = df.filter(F.col("raw").isNotNull() & F.col("pid").isNotNull() & F.col("dst_port").isNotNull()
                    & F.col("dst_text").isNotNull()).dropDuplicates(LINE_KEY)
     df = df.withColumn("dst_ip", NET.canonical_ip(F.col("dst_text"))).filter(F.col("dst_ip").isNotNull())
-    df = _with_event_time(df, boots)
+    df = with_event_time(df, boots)
     return df.select(*LINE_KEY, "seconds", "pid", "dst_ip", "dst_port", "comm", "binary")
 
 
@@ -294,5 +294,5 @@ def exit_records(exit_lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Process exits with a pid and a valid event time: ``host_id, file_path, line_no, pid, seconds, exit_code``."""
     df = J.read_fields(parsed(exit_lines), "line", EXIT_SPEC, keep=LINE_KEY)
     df = df.filter(F.col("pid").isNotNull()).dropDuplicates(LINE_KEY)
-    return (_with_event_time(df, boots).filter(F.col("seconds").isNotNull())
+    return (with_event_time(df, boots).filter(F.col("seconds").isNotNull())
             .select(*LINE_KEY, "pid", "seconds", "exit_code"))

@@ -42,3 +42,19 @@ def running(rows: DataFrame, keys: list[str], order: list[str | Column], sums: d
     return joined.select(*rows.columns, *[
         combine(F.col(f"_in_{name}"), F.coalesce(F.col("_before").getField(name), F.lit(0))).alias(name)
         for name, _, combine, _ in totals])
+
+
+def with_previous(rows: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Add ``previous``: the value of the row before, per ``keys`` and in ``order``; NULL for the first row of a key."""
+    numbered = stored(running(rows, keys, order, sums={"_n": F.lit(1)}))
+    before = numbered.select(*[F.col(k).alias(f"_key_{k}") for k in keys], (F.col("_n") + 1).alias("_next"), F.col(value).alias("previous"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys], F.col("_n") == F.col("_next"))
+    return numbered.join(before, same, "left").select(*rows.columns, "previous")
+
+
+def medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The exact median of ``value`` per ``keys``: the mean of the middle two for an even number of rows."""
+    ranked = stored(running(rows.select(*keys, value), keys, [value], sums={"_n": F.lit(1)}))
+    sizes = ranked.groupBy(*keys).agg(F.max("_n").alias("_size"))
+    middle = F.expr("_n between (_size + 1) div 2 and _size div 2 + 1")
+    return ranked.join(sizes, keys).where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -4,6 +4,9 @@ status, landing checks, routing of audit lines and the runtime-log merge.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from telelake.functions import fields as J
 from telelake.functions import times as T
 from telelake.operators import observations as O
 from telelake.operators import quality as Q
+from telelake.operators import typed
+from telelake.session import stored
 from telelake.sources import lake as LK
 from telelake.sources import landing as L
 
@@ -253,17 +258,35 @@ def host_telemetry_gaps(spark: SparkSession, root: str, first_day: str = "2026-0
     return grid.join(present, ["host_id", "log", "date"], "left_anti")
 
 
-def infer_log_schema(spark: SparkSession, root: str, log: str = "zeek_conn") -> DataFrame:
-    """A raw log queried with a schema inferred from all its records, nested structure merged.
+def infer_log_schema(spark: SparkSession, root: str, logs: list[str] | None = None) -> DataFrame:
+    """Raw logs queried by a schema inferred from all their records, nested structure merged; by default all correlated logs.
+
+    A key whose values differ in type, within a log or between logs, is text.
+    """
+    objects = stored(_union([O.parsed(L.read_lines(spark, root, log)).dropDuplicates(KEY).select(F.lit(log).alias("log"), *KEY, "v")
+                             for log in (logs or L.CORRELATED_LOGS)]))
+    return objects.select("log", *KEY, F.struct(*typed.typed_columns(typed.key_types(objects))).alias("record"))
+
+
+def typed_log_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every log stored as a table with typed columns; returns each column's key, type and number of values, read back.
 
-    One aggregate (``schema_of_variant_agg``) merges the structure of every
-    record; the records are then cast to it in one pass.
+    Tables go to ``typed/<log>`` in a new folder of the lake. A log without records gets none.
     """
-    objects = O.parsed(L.read_lines(spark, root, log).dropDuplicates(KEY))
-    merged = objects.agg(F.schema_of_variant_agg("v")).first()[0]
-    schema = merged.replace("OBJECT<", "STRUCT<")
-    typed = objects.select(*KEY, F.try_variant_get(F.col("v"), "$", schema).alias("record"))
-    return typed.select(*KEY, "record.*")
+    folder, parts = os.path.join(LK.lake_root(spark), "typed", uuid.uuid4().hex), []
+    for log in L.CORRELATED_LOGS:
+        objects = stored(O.parsed(L.read_lines(spark, root, log)).dropDuplicates(KEY).select("v"))
+        types = typed.key_types(objects)
+        if not types:
+            continue
+        objects.select(*typed.typed_columns(types)).write.parquet(os.path.join(folder, log))
+        table = spark.read.parquet(os.path.join(folder, log))
+        filled = table.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{n}") for n, c in enumerate(table.columns)])
+        columns = zip(table.schema, types, strict=True)
+        parts.append(filled.select(F.inline(F.array(*[F.struct(
+            F.lit(log).alias("log"), F.lit(field.metadata["key"]).alias("key"), F.lit(kind).alias("type"), F.col(f"c{n}").alias("filled"))
+            for n, (field, (_, kind, _)) in enumerate(columns)]))))
+    return _union(parts) if parts else spark.createDataFrame([], "log string, key string, type string, filled bigint")
 
 
 # --- audit routing and runtime merge ----------------------------------------------------
