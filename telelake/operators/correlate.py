@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from telelake.functions import names as N
-from telelake.session import checkpoint_dir
+from telelake.session import checkpoint_dir, stored
 from telelake.sources.landing import LINE_KEY
 
 MAX_LINEAGE_DEPTH = 32
 ACTOR_TOLERANCE_SECONDS = 10.0
+VERSIONS_PER_BLOCK = 64
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -177,24 +178,44 @@ def _launch_key(prefix: str = "") -> F.Column:
 
 
 def _versions(launches: DataFrame, partitions: int) -> DataFrame:
-    """Every launch as a version of its pid, valid after its own key up to the next launch."""
+    """Every launch as a version of its pid, valid after its own key up to the next launch, in blocks of neighbours."""
+    of_pid = Window.partitionBy("host_id", "pid").orderBy("vkey")
     return (launches.select("host_id", "pid", "ppid", "name", "binary", "cwd", "uid",
                             "file_path", "line_no", "seconds", _launch_key().alias("vkey"))
-            .withColumn("vnext", F.lead("vkey").over(Window.partitionBy("host_id", "pid").orderBy("vkey")))
-            .select(F.col("host_id").alias("v_host"), F.col("pid").alias("v_pid"), "vkey", "vnext",
+            .withColumn("vnext", F.lead("vkey").over(of_pid)).withColumn("at", F.row_number().over(of_pid) - 1)
+            .select(F.col("host_id").alias("v_host"), F.col("pid").alias("v_pid"), F.expr(f"at div {VERSIONS_PER_BLOCK}").alias("v_block"),
+                    (F.col("at") % VERSIONS_PER_BLOCK == 0).alias("v_first"), "vkey", "vnext",
                     F.struct(F.col("pid"), F.col("ppid"), F.col("uid"), F.col("name"), F.col("binary"),
                              F.col("cwd"), F.col("file_path"), F.col("line_no")).alias("anc"))
-            .repartition(partitions, "v_host", "v_pid"))
+            .repartition(partitions, "v_host", "v_pid", "v_block"))
 
 
-def _hop(frontier: DataFrame, versions: DataFrame, max_depth: int) -> DataFrame:
-    """One step of the walk for rows still walking; finished rows pass unchanged."""
+def _busy_pids(versions: DataFrame) -> DataFrame | None:
+    """Where each block of a pid begins, for pids with more than one block; None when there are none."""
+    starts = versions.where("v_first").groupBy(F.col("v_host").alias("b_host"), F.col("v_pid").alias("b_pid")).agg(
+        F.sort_array(F.collect_list("vkey")).alias("starts")).where(F.size("starts") > 1)
+    starts = stored(starts)
+    return None if starts.isEmpty() else starts
+
+
+def _hop(frontier: DataFrame, versions: DataFrame, busy: DataFrame | None, max_depth: int) -> DataFrame:
+    """One step of the walk for rows still walking; finished rows pass unchanged.
+
+    A launch is compared with one block of its parent pid's versions, found by the starts of the blocks.
+    """
     pids = F.transform("lineage", lambda a: a["pid"])
     stop = (F.when(F.col("p").isNull() | (F.col("p") <= 0), F.lit("none"))
             .when(F.array_contains(pids, F.col("p")), F.lit("cycle"))
             .when(F.size("lineage") >= max_depth, F.lit("depth_limit")))
     fr = frontier.withColumn("stop_reason", F.coalesce(F.col("stop_reason"), stop))
+    if busy is None:
+        fr = fr.withColumn("block", F.lit(0).cast("bigint"))
+    else:
+        fr = fr.join(busy, (fr["host_id"] == busy["b_host"]) & (fr["p"] == busy["b_pid"]), "left")
+        block = F.size(F.filter("starts", lambda start: start < F.col("key"))) - 1
+        fr = fr.withColumn("block", F.when(F.col("starts").isNull(), 0).otherwise(block).cast("bigint"))
     cond = (fr["stop_reason"].isNull() & (fr["host_id"] == versions["v_host"]) & (fr["p"] == versions["v_pid"])
+            & (fr["block"] == versions["v_block"])
             & (versions["vkey"] < fr["key"])
             & (versions["vnext"].isNull() | (fr["key"] <= versions["vnext"])))
     j = fr.join(versions, cond, "left")
@@ -216,7 +237,9 @@ def process_lineage(launches: DataFrame, max_depth: int = MAX_LINEAGE_DEPTH,
     order key (exclusive) to the next launch of that pid (inclusive); every hop
     looks up the version that covers the child's key, so a re-exec between two
     launches is seen correctly. The walk is a loop of frontier joins against
-    the versions, hash-partitioned once by (host, pid). A round chains
+    the versions, hash-partitioned once by (host, pid, block): a pid that launches
+    very often is cut into blocks of neighbouring versions, so its children meet
+    few of them and it is spread over many tasks. A round chains
     ``hops_per_round`` joins and ends in a checkpoint to the shared checkpoint
     folder, which keeps the plan short and bounds the work a lost executor
     costs. Rows that stopped leave the frontier at the end of each round.
@@ -230,6 +253,7 @@ def process_lineage(launches: DataFrame, max_depth: int = MAX_LINEAGE_DEPTH,
     launches = launches.filter(F.col("seconds").isNotNull())
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     versions = _versions(launches, parts).checkpoint()
+    busy = _busy_pids(versions)
     anc_type = versions.schema["anc"].dataType
     walkers = launches if starts is None else launches.join(starts.select(*LINE_KEY), LINE_KEY, "left_semi")
     frontier = walkers.select(*LINE_KEY, _launch_key().alias("key"), F.col("ppid").alias("p"),
@@ -239,7 +263,7 @@ def process_lineage(launches: DataFrame, max_depth: int = MAX_LINEAGE_DEPTH,
     hops = 0
     while True:
         for _ in range(hops_per_round):
-            frontier = _hop(frontier, versions, max_depth)
+            frontier = _hop(frontier, versions, busy, max_depth)
             hops += 1
         frontier = frontier.checkpoint()
         finished.append(frontier.filter(F.col("stop_reason").isNotNull()))
@@ -273,9 +297,9 @@ def process_catalog(launches: DataFrame, lineage: DataFrame | None = None) -> Da
     return latest.join(lineage.select(*LINE_KEY, "lineage_pids"), LINE_KEY, "left")
 
 
-def merge_catalog(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def merge_catalog(kept: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert newly landed launches into a stored catalog: the later launch wins per (host, pid)."""
-    return latest_per_key(stored.unionByName(fresh), ["host_id", "pid"], ["seconds", "file_path", "line_no"])
+    return latest_per_key(kept.unionByName(fresh), ["host_id", "pid"], ["seconds", "file_path", "line_no"])
 
 
 # --- Backfills from the final catalog ------------------------------------------
