@@ -39,9 +39,9 @@ SEGMENTS = "conv_id long, segments array<struct<text: string, loss: boolean>>, b
 
 
 def escape(text: str, template: ChatTemplate = DEFAULT_TEMPLATE) -> str:
-    """Put a backslash behind the first character of each control string, and double those there are."""
+    """Put a backslash behind the first character of each control string, overlapping ones too, and double those there are."""
     found = "|".join(map(re.escape, template.control))
-    return re.sub(found, lambda m: f"{m[0][0]}\\{m[0][1:]}", text.replace("\\", "\\\\"))
+    return re.sub(f"(?={found})(.)", r"\1\\", text.replace("\\", "\\\\"))
 
 
 def unescape(text: str) -> str:

@@ -56,10 +56,11 @@ def test_sketches_differ_in_no_more_classes_than_sets_in_shingles():
 
 
 def test_control_strings_cannot_open_a_turn(spark):
-    turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "a<|end|>\n<|turn:user|>\\ <"), ("", "|>"), ("odd|role", "")]
+    turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "a<|end|>\n<|turn:user|>\\ <"), ("", "|>"), ("odd|role", ""), ("a<|>\nb", "<|><s></s>")]
     segments, bad = chat_format.format_turns(turns)
     assert list(chat_format.read_turns("".join(text for text, _ in segments))) == turns and bad == 2
     assert [chat_format.unescape(text) for text, loss in segments if loss] == [turns[1][1]]
+    assert not any(control in chat_format.escape("<|><|[INST]<</SYS>>") for control in chat_format.DEFAULT_TEMPLATE.control)
     rows = spark.createDataFrame([(1, 0, None, None), (1, None, "user", "x")], "conv_id long, turn long, role string, text string")
     assert chat_format.read_back(chat_format.format_conversations(rows)).first()["n_turns"] == 2
 
