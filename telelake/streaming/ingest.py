@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.window import Window
 
+from telelake.functions import fields as J
+from telelake.functions import times as T
 from telelake.operators import correlate as C
 from telelake.operators import detect as D
 from telelake.operators import observations as O
@@ -78,7 +80,9 @@ def _unseen(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -
 
 def validate_bronze_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                            logs: list[str] | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Validate landed lines as they arrive; accepted lines go to ``out/bronze``, rejects to ``out/quarantine``.
+    """Validate landed lines as they arrive; accepted records go to ``out/bronze``, rejected lines to ``out/quarantine``.
+
+    An accepted record is kept as a VARIANT, with its time (as written, in seconds) and pid as columns of their own.
 
     Both tables are partitioned by log and the day of the landed file. Each
     micro-batch validates its distinct lines, drops lines either table already
@@ -102,7 +106,9 @@ def validate_bronze_stream(spark: SparkSession, root: str, out: str, checkpoint:
         keys = ["log", "file_date", *KEY]
         fresh = _unseen(spark, _unseen(spark, checked, bronze, keys), quarantine, keys).persist()
         ok = F.col("status") == F.lit(Q.STATUS_OK)
-        (fresh.filter(ok).select("log", "file_date", *KEY, "status", "line")
+        accepted = L.with_record(fresh.filter(ok))
+        (accepted.select("log", "file_date", *KEY, "status", T.raw_seconds(F.col("v")).alias("seconds"),
+                         J.read_long(F.col("v"), O.PID).alias("pid"), F.col("v").alias("record"))
          .write.mode("append").partitionBy("log", "file_date").parquet(bronze))
         (fresh.filter(~ok).select("log", "file_date", *KEY, "status", "line")
          .write.mode("append").partitionBy("log", "file_date").parquet(quarantine))

@@ -48,6 +48,8 @@ def test_validate_stream_survives_restarts(spark, small_root, tmp_path):
         want = part if want is None else want.unionByName(part)
     assert got == rows(want)
     assert len(got) == len(set((r[0], r[1], r[2], r[3]) for r in got))
+    accepted = spark.read.parquet(os.path.join(out, "bronze"))
+    assert accepted.where("seconds is null or record is null or (log = 'ebpf_exec' and pid is null)").count() == 0
     rejected = spark.read.parquet(os.path.join(out, "quarantine"))
     assert rejected.filter(F.col("status") == Q.STATUS_OK).count() == 0
 
