@@ -136,11 +136,17 @@ PAIRS = "first long, second long, n long, after array<long>, before array<long>"
 
 
 def pair_counts(shards: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of every shard; ``after`` and ``before`` hold a neighbour's number in the upper and its count in the lower half.
+    """Pairs of every shard; ``after`` and ``before`` list neighbours as 256 times their number plus their count.
+
+    An entry counts up to 255 occurrences and more of them take several, so that entries are short and compress well.
 
     ``known`` has the words that take part: ``of_shard``, their position ``at`` in its list, and their number over all shards.
     """
-    def lists(pair: np.ndarray, values: np.ndarray, size: int) -> pa.Array:
+    def lists(pair: np.ndarray, number: np.ndarray, times: np.ndarray, size: int) -> pa.Array:
+        entries = -(-times // 255)
+        values = np.repeat(number << 8 | 255, entries)
+        values[np.cumsum(entries) - 1] -= 255 * entries - times
+        pair = np.repeat(pair, entries)
         ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=size))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
 
@@ -152,7 +158,7 @@ def pair_counts(shards: DataFrame, known: DataFrame) -> DataFrame:
         ids[at[order]] = np.arange(1, len(names))
         ids = np.append(ids[np.frombuffer(shard["ids"][0].as_buffer(), np.int32)], 0)
         first, second, n, *near = shard_phrases(ids)
-        after, before = (lists(pair, names[word] << 32 | times, len(n)) for pair, word, times in (near[:3], near[3:]))
+        after, before = (lists(pair, names[word], times, len(n)) for pair, word, times in (near[:3], near[3:]))
         whole = pa.RecordBatch.from_arrays([pa.array(names[first]), pa.array(names[second]), pa.array(n), after, before],
                                            ["first", "second", "n", "after", "before"])
         return pa.Table.from_batches([whole.slice(start, 1 << 16) for start in range(0, len(n), 1 << 16)], whole.schema)
@@ -177,8 +183,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shard_words: int =
     kept = stored(found.withColumn("total", F.sum("n").over(everywhere)).where(F.col("total") >= least))
     pairs = stored(kept.groupBy("first", "second").agg(F.sum("n").alias("n")))
 
-    times = F.col("near").bitwiseAND(F.lit(0xFFFFFFFF)).alias("n")
-    near = F.shiftrightunsigned("near", 32)
+    times = F.col("near").bitwiseAND(F.lit(255)).alias("n")
+    near = F.shiftright("near", 8)
     after = kept.select("first", "second", F.explode("after").alias("near")).select("first", "second", near.alias("third"), times)
     before = kept.select("first", "second", F.explode("before").alias("near")).select(
         near.alias("first"), F.col("first").alias("second"), F.col("second").alias("third"), times)
