@@ -6,8 +6,9 @@ occurrence of a word has its own one, and a rate of 0 gives the tokenizer's own.
 skipped, the pieces spell the text, so decoding returns it exactly.
 
 What is drawn for an occurrence are the gaps between skipped merges. A word and the merges skipped
-determine the segmentation, so a worker keeps those of recent words without a skipped merge and with a single one. A missing or an empty text has no
-pieces. The word separator character of the pieces, met in a text, is spelled in bytes.
+determine the segmentation, so a worker keeps those of recent words of up to ``SHORT_WORD`` characters without a skipped merge and
+with a single one. A missing or an empty text has no pieces. Repeated rows are encoded alike, other columns are ignored, and an
+empty table gives no rows. The word separator character of the pieces, met in a text, is spelled in bytes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from telelake.llm.common import read_table
 
 CACHED_SEGMENTS = 600_000
+SHORT_WORD = 64
 DROPOUT = 0.1
 SEPARATOR = "▁"
 # No piece goes beyond the spaces before a word and the word, or over a line break.
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
+_NEVER = 1 << 40
+_UNKNOWN = b"", _NEVER + 1
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -79,55 +84,91 @@ class Encoder:
         self.pieces, self.seed, self.dropout = pieces, seed, dropout
         with np.errstate(divide="ignore"):
             self.log_kept = float(np.log1p(-dropout))
-        self.known = _Segments(self)
+        self.known: dict[str | tuple[str, int], tuple[bytes, int]] = {}
 
     def encode(self, text: str | None, key: str = "") -> np.ndarray:
         """Piece ids of a text; texts with another ``key`` have other merges skipped."""
         if not text:
             return np.zeros(0, np.int32)
         words = _WORD.findall(" " + text)
-        found = list(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words, repeat(_UNKNOWN)))
         out = [ids for ids, _ in found]
-        if self.dropout:
-            tried = np.array([n for _, n in found])
-            places = np.arange(1, len(words) + 1, dtype=np.uint64) * _STEP + np.uint64(xxhash.xxh3_64_intdigest(key, self.seed))
-            first = self._merges_kept(places)
-            for k in np.nonzero(first < tried)[0].tolist():
-                out[k] = self._vary(words[k], int(first[k]), places[k].tobytes())
+        places = np.arange(1, len(words) + 1, dtype=np.uint64) * _STEP + np.uint64(xxhash.xxh3_64_intdigest(key, self.seed))
+        first = self._merges_kept(places)
+        varied = np.nonzero(first < np.array([tried for _, tried in found]))[0]
+        places, first = places[varied], first[varied]
+        second = first + 1 + self._merges_kept(places ^ _MIX)
+        for k, *draws in zip(varied.tolist(), first.tolist(), second.tolist(), places.tolist(), strict=True):
+            out[k] = self._vary(words[k], *draws)
         if len(self.known) > CACHED_SEGMENTS:
             self.known.clear()
         return np.frombuffer(b"".join(out), np.int32)
 
     def _merges_kept(self, places: np.ndarray) -> np.ndarray:
-        """How many merges go through before the first skipped one: a geometric draw for each place."""
+        """How many merges go through before the next skipped one: a geometric draw for each place."""
+        if not self.dropout:
+            return np.full(len(places), _NEVER)
         bits = places
         for _ in range(2):
             bits = (bits ^ bits >> np.uint64(32)) * _MIX
         bits ^= bits >> np.uint64(32)
-        return np.minimum(np.log(((bits >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / self.log_kept, 1 << 40).astype(np.int64)
-
-    def _next_skip(self, skip: int, place: bytes) -> int:
-        """The merge skipped after merge number ``skip``, by the same kind of draw."""
-        bits = xxhash.xxh3_64_intdigest(place, skip + 1) >> 11
-        return skip + 1 + int(min(math.log((bits + 1) * 2.0 ** -53) / self.log_kept, 1 << 40))
-
-    def _vary(self, word: str, skip: int, place: bytes) -> bytes:
-        """Piece ids of a word whose first skipped merge is number ``skip``."""
-        second, known = self._next_skip(skip, place), self.known.get((word, skip))
+        return np.minimum(np.log(((bits >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / self.log_kept, _NEVER).astype(np.int64)
+
+    def _skips(self, first: int, second: int, place: int) -> Iterator[int]:
+        """Numbers of the merges to skip: two drawn already, then further ones by the same kind of draw."""
+        yield first
+        while True:
+            yield second
+            bits = xxhash.xxh3_64_intdigest(place.to_bytes(8, "little"), second) >> 11
+            second += 1 + int(min(math.log((bits + 1) * 2.0 ** -53) / self.log_kept, _NEVER)) if self.dropout else _NEVER
+
+    def _vary(self, word: str, first: int, second: int, place: int) -> bytes:
+        """Piece ids of a word that isn't known yet or has merge number ``first`` skipped."""
+        known = self.known.get((word, first))
         if known and second >= known[1]:
             return known[0]
-        ids, tried = self.segment(word, skip, place)
+        ids, tried = self.segment(word, self._skips(first, second, place))
         made = array("i", ids).tobytes()
-        if second >= tried:
-            self.known[word, skip] = made, tried
+        if second >= tried and len(word) <= SHORT_WORD:
+            self.known[word if first >= tried else (word, first)] = made, tried
         return made
 
-    def segment(self, word: str, skip: int = -1, place: bytes = b"") -> tuple[list[int], int]:
+    def segment(self, word: str, skips: Iterator[int] = iter(())) -> tuple[list[int], int]:
         """Merge characters by an agenda, best score and then leftmost first; also the number of merges tried.
 
-        Merge number ``skip`` and those that ``place`` draws after it are skipped; -1 skips none.
+        ``skips`` gives the numbers of the merges to skip, in order.
         """
-        costs, tried = self.pieces.costs, 0
+        symbols, tried = (self._merge_short if len(word) <= SHORT_WORD else self._merge_long)(word, skips)
+        try:
+            return list(map(self.pieces.ids.__getitem__, symbols)), tried
+        except KeyError:  # a character without a piece is spelled in bytes
+            ids = [[k] if (k := self.pieces.ids.get(symbol)) is not None else [self.pieces.byte_ids[b] for b in symbol.encode("utf-8", "replace")]
+                   for symbol in symbols]
+            return list(chain.from_iterable(ids)), tried
+
+    def _merge_short(self, word: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """The agenda as a plain list with the cost of merging each symbol with its right neighbour."""
+        cost_of, tried, skip = self.pieces.costs.get, 0, next(skips, -1)
+        symbols = list(word)
+        agenda = list(map(cost_of, map(add, word, word[1:]), repeat(math.inf)))
+        while agenda and (cost := min(agenda)) < math.inf:
+            left = agenda.index(cost)
+            tried += 1
+            if tried - 1 == skip:
+                skip = next(skips, -1)
+                agenda[left] = math.inf
+                continue
+            symbols[left] += symbols.pop(left + 1)
+            del agenda[left]
+            if left < len(agenda):
+                agenda[left] = cost_of(symbols[left] + symbols[left + 1], math.inf)
+            if left:
+                agenda[left - 1] = cost_of(symbols[left - 1] + symbols[left], math.inf)
+        return symbols, tried
+
+    def _merge_long(self, word: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """The agenda as a heap, for words of any length."""
+        costs, tried, skip = self.pieces.costs, 0, next(skips, -1)
         symbols = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         agenda = [(cost, left, left + 1, merged) for left, merged in enumerate(map("".join, pairwise(word)))
@@ -139,7 +180,7 @@ class Encoder:
                 continue  # one side has gone into another merge
             tried += 1
             if tried - 1 == skip:
-                skip = self._next_skip(skip, place)
+                skip = next(skips, -1)
                 continue
             symbols[left], symbols[right] = merged, ""
             after[left] = beyond = after[right]
@@ -149,24 +190,7 @@ class Encoder:
                     heapq.heappush(agenda, (cost, left, beyond, wider))
             if (ahead := before[left]) >= 0 and (cost := costs.get(wider := symbols[ahead] + merged)) is not None:
                 heapq.heappush(agenda, (cost, ahead, left, wider))
-        out: list[int] = []
-        for symbol in filter(None, symbols):
-            k = self.pieces.ids.get(symbol)
-            out += [k] if k is not None else [self.pieces.byte_ids[b] for b in symbol.encode("utf-8", "replace")]
-        return out, tried
-
-
-class _Segments(dict):
-    """Segmentations and numbers of merges tried; those of whole words are made when first asked for."""
-
-    def __init__(self, encoder: Encoder) -> None:
-        super().__init__()
-        self.encoder = encoder
-
-    def __missing__(self, word: str) -> tuple[bytes, int]:
-        ids, tried = self.encoder.segment(word)
-        made = self[word] = array("i", ids).tobytes(), tried
-        return made
+        return list(filter(None, symbols)), tried
 
 
 @lru_cache(maxsize=1)

@@ -88,6 +88,14 @@ def test_every_occurrence_of_a_word_draws_its_own_merges():
     assert len(merge_dropout.Encoder(pieces, dropout=1).encode("international")) == len(" international")
 
 
+def test_short_and_long_words_merge_alike(monkeypatch):
+    pieces = merge_dropout.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = f"{BASE} internationalisation aaaaaaa ababababa straße 日本語 ÿ\x01"
+    one = [merge_dropout.Encoder(pieces, 3, rate).encode(text).tolist() for rate in (0, 0.1, 0.5)]
+    monkeypatch.setattr(merge_dropout, "SHORT_WORD", 0)
+    assert one == [merge_dropout.Encoder(pieces, 3, rate).encode(text).tolist() for rate in (0, 0.1, 0.5)]
+
+
 def test_passages_are_found_and_clean_texts_left(spark, docs, none):
     item = " ".join(f"quiz{k}" for k in range(30))
     items = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
@@ -148,7 +156,18 @@ def test_learned_scores_on_few_and_on_no_rows(spark, docs, none):
     assert toxicity.fit_examples(labelled.limit(0)).score("x") == (0.0, [])
     names, scores = language_id.fit_languages(none).predict(["text", None])
     assert names == ["und", "und"] and not scores.any()
-    assert language_id.fit_languages(labelled).predict(["123 !", "", "the house"])[0][:2] == ["und", "und"]
+    assert language_id.fit_languages(labelled).predict(["123 !", "", "² ½ Ⅷ", "the house"])[0][:3] == ["und"] * 3
+
+
+def test_languages_of_held_out_texts(spark):
+    # Made-up sentences from a few common words of each language.
+    words = {"en": "the house and with this water is not", "de": "das haus und mit diesem wasser ist nicht", "fr": "la maison et avec cette eau est pas",
+             "es": "la casa y con esta agua no es"}
+    rng = np.random.default_rng(1)
+    rows = [(" ".join(rng.choice(text.split(), 12)), lang) for lang, text in words.items() for _ in range(40)]
+    model = language_id.fit_languages(spark.createDataFrame([(k, *row) for k, row in enumerate(rows) if k % 4], "doc_id long, text string, lang string"))
+    found, scores = model.predict([text for text, _ in rows[::4]])
+    assert np.mean([a == lang for a, (_, lang) in zip(found, rows[::4], strict=True)]) >= 0.95 and (0 <= scores).all() and (scores <= 1).all()
 
 
 def test_held_out_text_is_scored_and_counts_are_exact(spark):
