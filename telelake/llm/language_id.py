@@ -10,7 +10,6 @@ gets ``UNKNOWN`` and score 0, and so does every text if there was nothing to lea
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -34,7 +33,6 @@ FAMILIES = {
 }
 FAMILY_OF = {lang: family for family, members in FAMILIES.items() for lang in members}
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters and all bytes of longer characters stay, everything else separates words.
 _LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -103,7 +101,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if self.languages and t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and t and any(map(str.isalpha, t))]
         for start in range(0, len(known), 256):
             rows = np.array(known[start:start + 256])
             x = np.array([trigram_features(texts[i]) for i in rows])
