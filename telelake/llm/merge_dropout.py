@@ -6,7 +6,7 @@ occurrence of a word has its own one, and a rate of 0 gives the tokenizer's own.
 skipped, the pieces spell the text, so decoding returns it exactly.
 
 What is drawn for an occurrence are the gaps between skipped merges. A word and the merges skipped
-determine the segmentation, so a worker keeps those of recent words of up to ``SHORT_WORD`` characters without a skipped merge and
+determine the segmentation, and without a skipped merge it is the tokenizer's own. So a worker keeps those of recent words of up to ``SHORT_WORD`` characters without a skipped merge and
 with a single one. A missing or an empty text has no pieces. Repeated rows are encoded alike, other columns are ignored, and an
 empty table gives no rows. The word separator character of the pieces, met in a text, is spelled in bytes.
 """
@@ -51,6 +51,7 @@ class Pieces:
     costs: dict[str, float]
     byte_ids: list[int]
     spelling: list[bytes]
+    library: sentencepiece.SentencePieceProcessor
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -70,7 +71,7 @@ class Pieces:
             elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
                 text = piece.replace(SEPARATOR, " ")
                 ids[text], spelling[k] = k, text.encode()
-        return cls(ids, {text: -model.get_score(k) for text, k in ids.items()}, byte_ids, spelling)
+        return cls(ids, {text: -model.get_score(k) for text, k in ids.items()}, byte_ids, spelling, model)
 
     def decode(self, ids: list[int]) -> str:
         """The text that pieces spell, without the space that encoding puts before it."""
@@ -84,6 +85,7 @@ class Encoder:
         self.pieces, self.seed, self.dropout = pieces, seed, dropout
         with np.errstate(divide="ignore"):
             self.log_kept = float(np.log1p(-dropout))
+        self.byte_ids = frozenset(pieces.byte_ids)
         self.known: dict[str | tuple[str, int], tuple[bytes, int]] = {}
 
     def encode(self, text: str | None, key: str = "") -> np.ndarray:
@@ -91,11 +93,16 @@ class Encoder:
         if not text:
             return np.zeros(0, np.int32)
         words = _WORD.findall(" " + text)
-        found = list(map(self.known.get, words, repeat(_UNKNOWN)))
-        out = [ids for ids, _ in found]
         places = np.arange(1, len(words) + 1, dtype=np.uint64) * _STEP + np.uint64(xxhash.xxh3_64_intdigest(key, self.seed))
         first = self._merges_kept(places)
-        varied = np.nonzero(first < np.array([tried for _, tried in found]))[0]
+        out, tried = map(list, zip(*map(self.known.get, words, repeat(_UNKNOWN)), strict=True))
+        tried = np.array(tried)
+        new = np.nonzero(tried > _NEVER)[0].tolist()
+        # A word has fewer merges than characters, so many new words surely have none skipped.
+        self._learn([words[k] for k in new if len(words[k]) <= min(first[k], SHORT_WORD)])
+        for k in new:
+            out[k], tried[k] = self.known.get(words[k], _UNKNOWN)
+        varied = np.nonzero(first < tried)[0]
         places, first = places[varied], first[varied]
         second = first + 1 + self._merges_kept(places ^ _MIX)
         for k, *draws in zip(varied.tolist(), first.tolist(), second.tolist(), places.tolist(), strict=True):
@@ -104,6 +111,13 @@ class Encoder:
             self.known.clear()
         return np.frombuffer(b"".join(out), np.int32)
 
+    def _learn(self, words: list[str]) -> None:
+        """Take the tokenizer's own segmentation of new words, which it gives for words after a single space."""
+        words = [word for word in words if word[0] == " " < word[1:2] and SEPARATOR not in word]
+        for word, ids in zip(words, self.pieces.library.encode([word[1:] for word in words], num_threads=1), strict=True):
+            if self.byte_ids.isdisjoint(ids):
+                self.known[word] = array("i", ids).tobytes(), len(word) - len(ids)
+
     def _merges_kept(self, places: np.ndarray) -> np.ndarray:
         """How many merges go through before the next skipped one: a geometric draw for each place."""
         if not self.dropout:

@@ -71,6 +71,8 @@ def test_pieces_decode_exactly_and_equal_the_library_without_dropout(docs):
     plain = merge_dropout.Encoder(pieces, dropout=0)
     for text in [*filter(None, TEXTS[:7]), "  a  b ", "日本 \x00\n\n"]:
         assert plain.encode(text).tolist() == library.encode(text)
+    assert len(plain.known) > 60 and all(
+        (np.frombuffer(ids, np.int32).tolist(), tried) == plain.segment(word) for word, (ids, tried) in plain.known.items())
     one, two = (merge_dropout.Encoder(pieces, seed).encode(BASE).tolist() for seed in (1, 2))
     assert one != two and pieces.decode(one) == pieces.decode(two) == BASE
     assert pieces.decode(plain.encode("a▁b").tolist()) == "a▁b"
