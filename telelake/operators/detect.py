@@ -13,11 +13,11 @@ import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from telelake.functions import names as N
 from telelake.functions.fields import strip
 from telelake.functions.net import dns_name
+from telelake.operators.running import running
 from telelake.sources.landing import LINE_KEY
 
 CHILD_ALLOWLIST = "child_allowlist"
@@ -159,8 +159,8 @@ def sensitive_read_findings(events: DataFrame, lists) -> DataFrame:
 def dns_first_seen(dns: DataFrame) -> DataFrame:
     """Distinct normalised names per host in first-seen file order, with the host's latest DNS time.
 
-    ``dns`` is the typed DNS records (valid time). Ranking happens per host over
-    its distinct names only, after a map-side pre-aggregation.
+    ``dns`` is the typed DNS records (valid time). Names are numbered over ranges of their
+    sorted first sightings, so a host may have any share of them.
     """
     named = dns.withColumn("name", dns_name(F.col("query")))
     latest = dns.groupBy("host_id").agg(
@@ -168,8 +168,7 @@ def dns_first_seen(dns: DataFrame) -> DataFrame:
     first = (named.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
              .groupBy("host_id", "name")
              .agg(F.min(F.struct("file_path", "line_no")).alias("first")))
-    ranked = first.withColumn("rank", F.row_number().over(
-        Window.partitionBy("host_id").orderBy("first.file_path", "first.line_no")).cast("bigint"))
+    ranked = running(first, ["host_id"], ["first"], sums={"rank": F.lit(1)})
     return (ranked.join(latest, "host_id")
             .select("host_id", "name", F.col("first.file_path").alias("first_file"),
                     F.col("first.line_no").alias("first_line"), "rank", "latest_time"))
