@@ -21,6 +21,7 @@ from telelake.operators import observations as O
 from telelake.operators import reports as R
 from telelake.operators import scope as S
 from telelake.plans import inputs as I
+from telelake.session import stored
 from telelake.sources import lake as LK
 from telelake.sources import landing as L
 
@@ -105,7 +106,7 @@ def latest_tls_per_uid(spark: SparkSession, root: str) -> DataFrame:
 
 def conn_dns_hostname(spark: SparkSession, root: str) -> DataFrame:
     """Each flow named by the newest DNS answer still valid for its client and destination."""
-    f = I.flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip")
+    f = stored(I.flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip"))
     return C.conn_dns_hostname(f, I.intervals(spark, root)).select(*KEY, "dns_hostname")
 
 
@@ -157,8 +158,8 @@ def process_catalog(spark: SparkSession, root: str) -> DataFrame:
     The landed launches are merged into the lake's stored catalog, where the later launch of a pid wins.
     """
     lake = LK.lake_root(spark)
-    fresh, stored = I.catalog(spark, root), LK.scan_table(spark, lake, CATALOG)
-    merged = fresh if stored is None else C.merge_catalog(stored.select(*fresh.columns), fresh)
+    fresh, kept = I.catalog(spark, root), LK.scan_table(spark, lake, CATALOG)
+    merged = fresh if kept is None else C.merge_catalog(kept.select(*fresh.columns), fresh)
     LK.write_tables({CATALOG: merged.withColumn("part", F.pmod(F.hash("host_id"), F.lit(16)))}, lake, "part")
     return LK.scan_table(spark, lake, CATALOG).select("host_id", "pid", "ppid", "uid", "name", "binary", "argv",
                                                       "seconds", "lineage_pids")

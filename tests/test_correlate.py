@@ -7,6 +7,7 @@ import os
 import pytest
 
 from telelake.plans import inputs as I
+from telelake.operators import correlate as C
 from telelake.plans import queries as Q
 
 
@@ -52,3 +53,17 @@ def test_conn_actor_matches_search(spark, data_dir, folder):
             want[key] = (hit["pid"], hit["name"] if hit["name"] is not None else f"pid-{hit['pid']}")
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in Q.conn_actor(spark, root).collect()}
     assert got == want
+
+
+def test_a_flow_takes_the_newest_answer_that_still_holds(spark):
+    key = "host_id string, file_path string, line_no bigint"
+    flows = spark.createDataFrame([("h", "c", 1, 1000.0, "a", "b"), ("h", "c", 2, 1300.0, "a", "b"), ("h", "c", 3, 5000.0, "a", "b"),
+                                   ("h", "c", 4, 1000.0, None, "b")], f"{key}, ts double, src_ip string, dst_ip string")
+    answers = spark.createDataFrame([("h", "d", 1, "a", "b", "long", 100.0, 4000.0), ("h", "d", 2, "a", "b", "short", 900.0, 1100.0),
+                                     ("h", "d", 3, "a", "b", "later", 1200.1, 1200.2)],
+                                    f"{key}, client string, answer string, query string, start double, expiry double")
+    named = C.conn_dns_hostname(flows, answers)
+    assert sorted((r["line_no"], r["dns_hostname"] or "") for r in named.collect()) == [(1, "short"), (2, "long"), (3, ""), (4, "")]
+    # Flows carry whole records; sorting them once more to group the join's rows costs more than the join.
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    assert "any_value" not in plan
