@@ -4,7 +4,7 @@ A flow is explained by records of other logs: DNS answers, TLS and HTTP records
 named by process launches. Any of these may land after the flow. Each micro-batch therefore
 
 1. adds its typed records to tables of their own, one for each log;
-2. finds the stored flows that the new records bear on, with the joins that enrich flows, given the new records alone;
+2. finds the flows of earlier batches that the new records bear on, with the joins that enrich flows, given the new records alone;
 3. enriches these and the new flows from all typed records, and appends the result as their newest version.
 
 ``current_activity`` reads the newest version of each flow. A batch that is run again after a failure appends the
@@ -48,13 +48,12 @@ def _named(connects: DataFrame, launches: DataFrame) -> DataFrame:
 
 
 def _touched(flows: DataFrame, new: dict[str, DataFrame], every: dict[str, DataFrame]) -> DataFrame:
-    """Keys of the flows whose enrichment the new records may change."""
+    """Keys of the earlier ``flows`` whose enrichment the new records may change."""
     # A new launch may give a new name to all connects of its pid that carry none themselves.
     renamed = every["connects"].where("comm is null").join(new["launches"], ["host_id", "pid"], "left_semi")
     connects = new["connects"].unionByName(renamed).select(*KEY, "seconds", "pid", "dst_ip", "dst_port", F.lit("").alias("name"))
     uids = new["tls"].select("host_id", "uid").unionAll(new["http"].select("host_id", "uid")).withColumnRenamed("uid", "uid_key")
     return reduce(DataFrame.unionAll, [found.select(*KEY) for found in (
-        new["flows"],
         C.conn_dns_hostname(flows, new["answers"]).where("dns_hostname is not null"),
         flows.join(uids, ["host_id", "uid_key"], "left_semi"),
         C.conn_actor(flows, connects).where("actor_pid is not null"))]).distinct()
@@ -71,12 +70,15 @@ def network_activity_stream(spark: SparkSession, root: str, out: str, checkpoint
         batch = stored(batch)
         new = {name: stored(rows) for name, rows in _typed(
             {log: batch.where(F.col("log") == log).select(*KEY, "line") for log in LOGS}, boots).items()}
+        first = not path_exists(session, os.path.join(out, "launches"))
         for name, rows in new.items():
             rows.write.mode("append").parquet(os.path.join(out, name))
-        every = {name: session.read.schema(rows.schema).parquet(os.path.join(out, name)).dropDuplicates(
-            ANSWER_KEY if name == "answers" else KEY) for name, rows in new.items()}
-        touched = stored(_touched(every["flows"], new, every))
-        flows = stored(every["flows"].join(touched, KEY, "left_semi"))
+        every, flows = new, new["flows"]
+        if not first:
+            every = {name: session.read.schema(rows.schema).parquet(os.path.join(out, name)).dropDuplicates(
+                ANSWER_KEY if name == "answers" else KEY) for name, rows in new.items()}
+            earlier = stored(every["flows"].join(flows, KEY, "left_anti"))
+            flows = stored(flows.unionByName(earlier.join(_touched(earlier, new, every), KEY, "left_semi")))
         named = C.resolve_hostname(C.attach_tls_http(
             C.conn_dns_hostname(flows, every["answers"]), C.latest_tls_per_uid(every["tls"]), C.latest_http_per_uid(every["http"])))
         rows = C.conn_actor(named, _named(every["connects"], every["launches"])).select(

@@ -26,3 +26,10 @@ def test_late_records_change_stored_flows(spark, small_root, tmp_path, order):
     found, want = (df.na.fill("").na.fill(-1) for df in (N.current_activity(spark, out), I.network_table(spark, small_root)))
     assert len(early) < want.count() and rows(found) == rows(want)
     assert want.where("hostname <> ''").count() and want.where("actor_name <> ''").count()
+
+
+def test_the_first_batch_searches_no_earlier_flows(spark, small_root, tmp_path, monkeypatch):
+    searched, search = [], N._touched
+    monkeypatch.setattr(N, "_touched", lambda *tables: searched.append(1) or search(*tables))
+    N.network_activity_stream(spark, small_root, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert not searched and N.current_activity(spark, str(tmp_path / "out")).count() == I.flows(spark, small_root).count()
