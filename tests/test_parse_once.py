@@ -1,6 +1,7 @@
 """A landed line is parsed once, however many filters follow."""
 
 from telelake.operators import observations as O
+from telelake.operators import quality as Q
 
 
 def test_filters_on_typed_fields_do_not_parse_the_line_again(spark):
@@ -11,3 +12,14 @@ def test_filters_on_typed_fields_do_not_parse_the_line_again(spark):
     plan = connects._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1
     assert [(r["seconds"], r["pid"], r["dst_ip"], r["dst_port"]) for r in connects.collect()] == [(5.5, 7, "10.0.0.1", 80)]
+
+
+def test_validation_does_not_sort_whole_lines(spark):
+    lines = spark.createDataFrame([("h", "f", 1, '{"time_ms": 5, "tgid": 7}'), ("h", "f", 1, '{"time_ms": 5, "tgid": 7}'),
+                                   ("h", "f", 2, '{"time_ms": 5}'), ("h", "f", 3, '{"time": null, "time_ms": 5, "pid": 1}'),
+                                   ("h", "f", 4, " "), ("h", "f", 5, '[{"time": 5, "pid": 1}]')],
+                                  "host_id string, file_path string, line_no bigint, line string")
+    checked = Q.validate_lines(lines, "ebpf_net")
+    assert "SortAggregate" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["line_no"], r["status"]) for r in checked.collect()) == [
+        (1, "ok"), (2, "no_pid"), (3, "no_time"), (4, "blank"), (5, "not_object")]
