@@ -67,7 +67,8 @@ def network_activity_stream(spark: SparkSession, root: str, out: str, checkpoint
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = stored(batch)
+        # The logs follow each other in a batch. Mixed, every task gets its share of each log to parse.
+        batch = stored(batch.repartition(*KEY))
         new = {name: stored(rows) for name, rows in _typed(
             {log: batch.where(F.col("log") == log).select(*KEY, "line") for log in LOGS}, boots).items()}
         first = not path_exists(session, os.path.join(out, "launches"))
