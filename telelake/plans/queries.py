@@ -32,7 +32,7 @@ KEY = L.LINE_KEY
 
 def flow_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Direction, byte and packet totals, duration and end time of every flow record."""
-    return I.flows(spark, root).select(*O.FLOW_METRIC_COLUMNS)
+    return I.flows(spark, root, O.FLOW_METRIC_COLUMNS)
 
 
 def event_times(spark: SparkSession, root: str) -> DataFrame:
@@ -106,20 +106,20 @@ def latest_tls_per_uid(spark: SparkSession, root: str) -> DataFrame:
 
 def conn_dns_hostname(spark: SparkSession, root: str) -> DataFrame:
     """Each flow named by the newest DNS answer still valid for its client and destination."""
-    f = stored(I.flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip"))
+    f = stored(I.flows(spark, root, [*KEY, "ts", "src_ip", "dst_ip"]))
     return C.conn_dns_hostname(f, I.intervals(spark, root)).select(*KEY, "dns_hostname")
 
 
 def conn_hostnames(spark: SparkSession, root: str) -> DataFrame:
     """Each flow's hostname from DNS, then TLS server name, then HTTP Host."""
-    f = I.flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip", "uid_key")
+    f = I.flows(spark, root, [*KEY, "ts", "src_ip", "dst_ip", "uid_key"])
     return I.flows_with_hostnames(spark, root, f).select(
         *KEY, "hostname", "tls_server_name", "http_host", "has_tls", "has_http")
 
 
 def conn_actor(spark: SparkSession, root: str) -> DataFrame:
     """Each flow attributed to the latest connect to its destination within 10 seconds."""
-    f = I.flows(spark, root).select(*KEY, "ts", "dst_ip", "dst_port")
+    f = I.flows(spark, root, [*KEY, "ts", "dst_ip", "dst_port"])
     return C.conn_actor(f, I.actor_connects(spark, root)).select(*KEY, "actor_pid", "actor_name")
 
 
@@ -401,7 +401,7 @@ def approx_top_hostnames_fleet(spark: SparkSession, root: str, support: float =
     A grouped count with map-side combining gives exact counts, which are
     within any approximation bound; the threshold is a scalar subquery.
     """
-    f = I.flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip", "uid_key")
+    f = I.flows(spark, root, [*KEY, "ts", "src_ip", "dst_ip", "uid_key"])
     named = I.flows_with_hostnames(spark, root, f).filter(F.col("hostname").isNotNull())
     counts = named.groupBy("hostname").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
@@ -511,7 +511,7 @@ def actor_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 def hostname_source_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flows per host by where their hostname came from: dns, tls, http or none."""
-    f = I.flows(spark, root).select(*KEY, "ts", "src_ip", "dst_ip", "uid_key")
+    f = I.flows(spark, root, [*KEY, "ts", "src_ip", "dst_ip", "uid_key"])
     named = I.flows_with_hostnames(spark, root, f)
     return named.groupBy("host_id", F.col("hostname_source").alias("source")).agg(
         F.count(F.lit(1)).cast("bigint").alias("flows"))
