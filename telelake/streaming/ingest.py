@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.window import Window
 
-from telelake.functions import fields as J
-from telelake.functions import times as T
 from telelake.operators import correlate as C
 from telelake.operators import detect as D
 from telelake.operators import observations as O
@@ -97,23 +95,15 @@ def validate_bronze_stream(spark: SparkSession, root: str, out: str, checkpoint:
         stream = part if stream is None else stream.unionByName(part)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        checked = None
-        for log in logs:
-            v = Q.validate_lines(batch.filter(F.col("log") == F.lit(log)).drop("log"), log)
-            checked = v if checked is None else checked.unionByName(v)
-        checked = checked.withColumn("file_date", L.file_date(F.col("file_path")))
+        checked = Q.validate_records(batch).withColumn("file_date", L.file_date(F.col("file_path")))
         keys = ["log", "file_date", *KEY]
         fresh = _unseen(spark, _unseen(spark, checked, bronze, keys), quarantine, keys).persist()
         ok = F.col("status") == F.lit(Q.STATUS_OK)
-        accepted = L.with_record(fresh.filter(ok))
-        (accepted.select("log", "file_date", *KEY, "status", T.raw_seconds(F.col("v")).alias("seconds"),
-                         J.read_long(F.col("v"), O.PID).alias("pid"), F.col("v").alias("record"))
+        (fresh.filter(ok).select("log", "file_date", *KEY, "status", "seconds", "pid", "record")
          .write.mode("append").partitionBy("log", "file_date").parquet(bronze))
         (fresh.filter(~ok).select("log", "file_date", *KEY, "status", "line")
          .write.mode("append").partitionBy("log", "file_date").parquet(quarantine))
         fresh.unpersist()
-        batch.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
