@@ -121,3 +121,18 @@ def test_findings_are_numbered_oldest_first(spark, busy):
     found = lake.gold_list_latest(spark, busy).orderBy("n").collect()
     assert [r["n"] for r in found] == list(range(1, 4))
     assert [r["time"] for r in found] == sorted(r["time"] for r in found)
+
+
+def test_reports_on_the_newest_findings_build_them_once(spark, busy):
+    plan = lake.gold_high_severity(spark, busy)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson(" not in plan and "from_json(" not in plan
+
+
+def test_leftovers_are_dealt_out_before_copies_are_dropped(spark, busy):
+    found = bronze.event_leftovers(spark, busy)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # From the bottom up: no aggregate or sort stands between an input file and its exchange.
+    for part in plan.split("Scan ")[:-1]:
+        below = part[part.rindex("Exchange"):]
+        assert "Aggregate" not in below and "Sort" not in below
+    assert ("zeek_conn", ("history",), '{"history":"Sh"}') in {(r["log"], tuple(r["keys"]), r["leftovers"]) for r in found.collect()}
