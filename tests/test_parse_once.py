@@ -23,3 +23,35 @@ def test_validation_does_not_sort_whole_lines(spark):
     assert "SortAggregate" not in checked._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["line_no"], r["status"]) for r in checked.collect()) == [
         (1, "ok"), (2, "no_pid"), (3, "no_time"), (4, "blank"), (5, "not_object")]
+
+
+LINES = "host_id string, file_path string, line_no bigint, line string"
+
+
+def test_typed_reading_makes_methods_that_java_compiles(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = O.flow_metrics(spark.createDataFrame([("h", "f", 1, '{"ts": 5.5}')], LINES))._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debug.codegenStringSeq(plan)
+    assert max(code.apply(n)._3().maxMethodCodeSize() for n in range(code.size())) < 8000
+
+
+def test_records_of_several_logs_are_checked_in_one_parse(spark):
+    lines = spark.createDataFrame([("zeek_conn", "h", "f", 1, '{"timestamp": 5}'), ("zeek_dns", "h", "f", 1, '{"timestamp": 5}'),
+                                   ("ebpf_net", "h", "f", 1, '{"time_ms": 5000, "tgid": 7}'), ("ebpf_net", "h", "f", 2, '{"ts": 5}')], f"log string, {LINES}")
+    checked = Q.validate_records(lines.unionAll(lines))
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+    assert sorted((r["log"], r["line_no"], r["status"], r["seconds"], r["pid"], r["line"]) for r in checked.collect()) == [
+        ("ebpf_net", 1, "ok", 5.0, 7, None), ("ebpf_net", 2, "no_pid", 5.0, None, '{"ts": 5}'),
+        ("zeek_conn", 1, "no_time", 5.0, None, '{"timestamp": 5}'), ("zeek_dns", 1, "ok", 5.0, None, None)]
+
+
+def test_unneeded_flow_columns_take_no_part_in_dropping_copies(spark):
+    lines = spark.createDataFrame([("h", "f", 1, '{"ts": 5.5, "id.resp_h": "10.0.0.1"}')] * 2, LINES)
+    few = O.flow_metrics(lines, columns=["host_id", "file_path", "line_no", "ts", "dst_ip"])
+    assert [tuple(r) for r in few.collect()] == [("h", "f", 1, 5.5, "10.0.0.1")]
+    aggregate = next(x for x in few._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x)
+    assert "line#" not in aggregate and "dst_ip#" in aggregate
