@@ -34,16 +34,19 @@ def dns_tunnel_signs(spark: SparkSession, root: str) -> DataFrame:
     return H.dns_tunnel_signs(I.dns(spark, root))
 
 
-def incident_timeline(spark: SparkSession, root: str, window: int = 300_000) -> DataFrame:
+def incident_timeline(spark: SparkSession, root: str, window: int = 300_000, connects: DataFrame | None = None) -> DataFrame:
     """Findings of one process that lie close together, with everything the process did around them."""
-    kinds = [("ebpf_exec", I.launches(spark, root).select("*", F.lit("launch").alias("action"), F.col("cmd_line").alias("detail"))),
+    launches = stored(I.launches(spark, root).drop("line"))
+    connects = connects if connects is not None else I.connects(spark, root)
+    kinds = [("ebpf_exec", launches.select("*", F.lit("launch").alias("action"), F.col("cmd_line").alias("detail"))),
              ("ebpf_file", I.files(spark, root).select("*", F.col("activity_name").alias("action"), F.col("path").alias("detail"))),
-             ("ebpf_net", I.connects(spark, root).select("*", F.lit("connect").alias("action"), F.col("dst_ip").alias("detail"),
+             ("ebpf_net", connects.select("*", F.lit("connect").alias("action"), F.col("dst_ip").alias("detail"),
                                                          to_millis(F.col("seconds")).alias("time")))]
     records = reduce(DataFrame.unionAll, [df.select(F.lit(log).alias("log"), *L.LINE_KEY, "pid", "time", "action", "detail") for log, df in kinds])
-    return H.incident_timeline(stored(Q.gold_rows(spark, root)), records, window)
+    return H.incident_timeline(stored(Q.gold_rows(spark, root, launches)), records, window)
 
 
 def incident_destinations(spark: SparkSession, root: str) -> DataFrame:
     """Destinations that flagged processes contacted around their findings, and how many other hosts contact them."""
-    return H.incident_destinations(incident_timeline(spark, root), I.connects(spark, root))
+    connects = stored(I.connects(spark, root))
+    return H.incident_destinations(incident_timeline(spark, root, connects=connects), connects)

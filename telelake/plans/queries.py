@@ -272,7 +272,7 @@ def sensitive_file_events(spark: SparkSession, root: str) -> DataFrame:
         *KEY, "path", "activity_name", "operations", "fragment")
 
 
-def _sensitive_backfilled(spark: SparkSession, root: str) -> DataFrame:
+def _sensitive_backfilled(spark: SparkSession, root: str, launches: DataFrame | None = None) -> DataFrame:
     """Sensitive file events with process details from the final catalog.
 
     These reports do not show ancestry, so the catalog is the last launch per
@@ -280,7 +280,8 @@ def _sensitive_backfilled(spark: SparkSession, root: str) -> DataFrame:
     """
     lists = I.rule_lists(spark, root)
     events = D.sensitive_file_events(I.files(spark, root), lists)
-    names = I.names_catalog(spark, root).withColumn("lineage_pids", F.lit(None).cast("array<bigint>"))
+    catalog = I.names_catalog(spark, root) if launches is None else C.latest_launches(launches)
+    names = catalog.withColumn("lineage_pids", F.lit(None).cast("array<bigint>"))
     return C.file_process_backfill(events, names)
 
 
@@ -331,26 +332,27 @@ def _ancestors() -> Column:
         text(a["binary"]).alias("binary"), text(a["cwd"]).alias("cwd")))
 
 
-def finding_rows(spark: SparkSession, root: str) -> DataFrame:
+def finding_rows(spark: SparkSession, root: str, launches: DataFrame | None = None) -> DataFrame:
     """All findings of the three rules with their evidence, rows without time dropped."""
     lists = I.rule_lists(spark, root)
-    launches = I.launches(spark, root)
+    # The walk, the agent tree and the catalog all read the launches, parsed once.
+    launches = launches if launches is not None else stored(I.launches(spark, root).drop("line"))
     tree = D.agent_tree(launches, I.lineage(spark, root, launches), lists)
     fs = I.first_seen(spark, root)
     source = {"file_path": "source_file", "line_no": "source_line"}
     drift = D.dns_drift_findings(fs, D.dns_uncovered_names(fs)).drop("new_dns_name_count")
     child = (D.unexpected_child_findings(tree, lists).withColumn("lineage", _ancestors())
              .withColumnsRenamed(source).drop("lineage_pids", "cmd_line"))
-    reads = (D.sensitive_read_findings(_sensitive_backfilled(spark, root), lists)
+    reads = (D.sensitive_read_findings(_sensitive_backfilled(spark, root, launches), lists)
              .withColumnsRenamed(source | {"operations": "open_ops"}).drop("name", "cmd_line", "lineage_pids", "seconds"))
     found = (child.unionByName(reads, allowMissingColumns=True).unionByName(drift, allowMissingColumns=True)
              .filter(F.col("time").isNotNull()).withColumn("date", T.utc_date(F.col("time"))))
     return found.select(*GOLD_COLUMNS, *[F.col(c).cast(kind).alias(c) for c, kind in EVIDENCE.items()])
 
 
-def gold_rows(spark: SparkSession, root: str) -> DataFrame:
+def gold_rows(spark: SparkSession, root: str, launches: DataFrame | None = None) -> DataFrame:
     """All findings of the three rules as one flat table, rows without time dropped."""
-    return finding_rows(spark, root).select(*GOLD_COLUMNS)
+    return finding_rows(spark, root, launches).select(*GOLD_COLUMNS)
 
 
 def findings_by_rule_daily(spark: SparkSession, root: str) -> DataFrame:
