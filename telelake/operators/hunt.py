@@ -7,13 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telelake.functions import fields as J
 from telelake.functions.net import canonical_ip, dns_name
 from telelake.functions.times import to_millis
 from telelake.operators import observations as O
 from telelake.operators.running import medians, running, with_previous
 from telelake.session import stored
-from telelake.sources.landing import LINE_KEY
+from telelake.sources.landing import LINE_KEY, read_records
 
 PID = ["host_id", "pid"]
 SOCKET_SPEC = {
@@ -24,7 +23,7 @@ SOCKET_SPEC = {
 
 def socket_calls(net_lines: DataFrame, boots: DataFrame) -> DataFrame:
     """Socket records with a pid, a time and an operation, their local address in canonical form."""
-    calls = J.read_fields(O.parsed(net_lines), "line", SOCKET_SPEC, keep=LINE_KEY).where("raw is not null and pid is not null")
+    calls = read_records(net_lines, SOCKET_SPEC, keep=LINE_KEY).where("raw is not null and pid is not null")
     return (O.with_event_time(calls.dropDuplicates(LINE_KEY), boots).withColumn("operation", F.lower("operation"))
             .withColumn("local_ip", canonical_ip(F.col("local_ip")))
             .select(*LINE_KEY, "pid", "seconds", "operation", "local_ip", "local_port", "comm", "binary"))

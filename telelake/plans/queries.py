@@ -465,12 +465,12 @@ DEFAULT_DOMAIN = "example"
 
 def domain_hits(spark: SparkSession, root: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Exact and substring hostname hits of a search term over all dates of flows."""
-    return R.domain_hits(I.network_table(spark, root), "hostname", domain)
+    return R.domain_hits(I.network_table(spark, root, ["hostname"]), "hostname", domain)
 
 
 def domain_matches(spark: SparkSession, root: str, domain: str = DEFAULT_DOMAIN, k: int = 20) -> DataFrame:
     """Top hostnames over all dates that match a search term."""
-    return R.domain_matches(I.network_table(spark, root), "hostname", domain, k)
+    return R.domain_matches(I.network_table(spark, root, ["hostname"]), "hostname", domain, k)
 
 
 def _dns_queries(spark: SparkSession, root: str) -> DataFrame:
@@ -504,7 +504,8 @@ def top_destinations_per_host_day(spark: SparkSession, root: str, k: int = 5) ->
 
 def actor_destinations(spark: SparkSession, root: str) -> DataFrame:
     """Flows and bytes per host, attributed program and destination."""
-    net = I.network_table(spark, root).filter(F.col("actor_name").isNotNull() & F.col("dst_ip").isNotNull())
+    columns = ["host_id", "actor_name", "dst_ip", "dst_port", "bytes", "time"]
+    net = I.network_table(spark, root, columns).filter(F.col("actor_name").isNotNull() & F.col("dst_ip").isNotNull())
     return net.groupBy("host_id", "actor_name", "dst_ip", "dst_port").agg(
         F.count(F.lit(1)).cast("bigint").alias("flows"),
         F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"),
