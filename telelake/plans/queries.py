@@ -405,7 +405,8 @@ def approx_top_hostnames_fleet(spark: SparkSession, root: str, support: float =
     """
     f = I.flows(spark, root, [*KEY, "ts", "src_ip", "dst_ip", "uid_key"])
     named = I.flows_with_hostnames(spark, root, f).filter(F.col("hostname").isNotNull())
-    counts = named.groupBy("hostname").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, as both the total and the hostnames are read from the counts.
+    counts = stored(named.groupBy("hostname").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).scalar()
     return counts.filter(F.col("n") >= total * F.lit(support)).select(
         "hostname", F.col("n").cast("double").alias("flows"))
