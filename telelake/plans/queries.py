@@ -492,14 +492,14 @@ def dns_domain_matches(spark: SparkSession, root: str, domain: str = DEFAULT_DOM
 
 def top_destinations_per_host_day(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per host and UTC day, the destinations that received the most bytes."""
-    net = I.network_table(spark, root).filter(F.col("dst_ip").isNotNull())
+    net = I.network_table(spark, root, ["host_id", "date", "dst_ip", "bytes", "hostname"]).filter(F.col("dst_ip").isNotNull())
     keys = ["host_id", "date", "dst_ip"]
-    totals = net.groupBy(*keys).agg(F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"),
-                                    F.count(F.lit(1)).cast("bigint").alias("flows"))
-    names = (net.filter(F.col("hostname").isNotNull()).groupBy(*keys, "hostname").agg(F.count(F.lit(1)).alias("c"))
-             .groupBy(*keys).agg(F.min_by("hostname", F.struct(-F.col("c"), F.col("hostname"))).alias("hostname")))
-    joined = totals.join(names, keys, "left")
-    top = R.top_per_group(joined, ["host_id", "date"], [F.col("bytes").desc(), F.col("dst_ip").asc()], k)
+    named = net.groupBy(*keys, "hostname").agg(F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"), F.count(F.lit(1)).alias("flows"))
+    # Rows without a hostname have no order, so they give a name only where there is no other.
+    order = F.when(F.col("hostname").isNotNull(), F.struct(-F.col("flows"), F.col("hostname")))
+    totals = named.groupBy(*keys).agg(F.sum("bytes").cast("bigint").alias("bytes"), F.sum("flows").cast("bigint").alias("flows"),
+                                      F.min_by("hostname", order).alias("hostname"))
+    top = R.top_per_group(totals, ["host_id", "date"], [F.col("bytes").desc(), F.col("dst_ip").asc()], k)
     return top.select("host_id", "date", "rank", "dst_ip", "bytes", "flows", "hostname")
 
 

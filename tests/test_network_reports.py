@@ -9,3 +9,7 @@ def parses(df) -> int:
 
 def test_frequent_hostnames_are_read_from_stored_counts(spark, small_root):
     assert parses(Q.approx_top_hostnames_fleet(spark, small_root)) == 0
+
+
+def test_destinations_and_their_hostnames_come_from_one_pass(spark, small_root):
+    assert parses(Q.top_destinations_per_host_day(spark, small_root)) == parses(Q.I.network_table(spark, small_root))
