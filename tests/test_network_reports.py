@@ -12,4 +12,5 @@ def test_frequent_hostnames_are_read_from_stored_counts(spark, small_root):
 
 
 def test_destinations_and_their_hostnames_come_from_one_pass(spark, small_root):
-    assert parses(Q.top_destinations_per_host_day(spark, small_root)) == parses(Q.I.network_table(spark, small_root))
+    table = Q.I.network_table(spark, small_root, ["host_id", "date", "dst_ip", "bytes", "hostname"])
+    assert parses(Q.top_destinations_per_host_day(spark, small_root)) == parses(table)
